@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import money, round_half_even, safe_div
-from churnscope.operators.clv import AT_RISK_SEGMENTS
+from churnscope.functions.sqltext import with_views
+from churnscope.operators.clv import AT_RISK_SEGMENTS, CLV_UPLIFT_SQL, CUSTOMER_CLV_SQL
+from churnscope.operators.cohorts import COHORT_RETENTION_SQL
+from churnscope.operators.customers import CUSTOMER_CHURN_TABLE_SQL
 
 FINDINGS = (
     "one_time_rate_pct",
@@ -89,3 +92,41 @@ def key_findings(
     return wide.select(*[F.col(c).cast("double").alias(c) for c in FINDINGS]).unpivot(
         [], list(FINDINGS), "finding", "value"
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the query returns.
+
+KEY_FINDINGS_SQL = with_views(
+    """
+WITH people AS (
+    SELECT round_even(count(*) FILTER (WHERE customer_type = 'One-Time') * 100.0 / count(*), 2)
+             AS one_time_rate_pct,
+           round_even(count(*) FILTER (WHERE churned = 1) * 100.0 / count(*), 2) AS churn_rate_pct,
+           round_even(avg(total_spent) FILTER (WHERE customer_type = 'Repeat'), 2) AS repeat_avg_spent,
+           round_even(avg(total_spent) FILTER (WHERE customer_type = 'One-Time'), 2)
+             AS one_time_avg_spent
+    FROM customer_churn_table
+), seg AS (
+    SELECT round_even(round_even(avg(clv) FILTER (WHERE segment = 'Champions'), 2)
+                      / nullif(round_even(avg(clv) FILTER (WHERE segment = 'Lost'), 2), 0), 1)
+             AS champions_lost_clv_ratio,
+           round_even(CAST(coalesce(sum(CAST(monetary AS DECIMAL(28,2)))
+                               FILTER (WHERE segment IN ('At Risk', 'Cant Lose Them')), 0) AS DOUBLE), 0)
+             AS revenue_at_risk
+    FROM customer_clv
+)
+SELECT 'one_time_rate_pct' AS finding, one_time_rate_pct AS value FROM people
+UNION ALL SELECT 'churn_rate_pct', churn_rate_pct FROM people
+UNION ALL SELECT 'month1_retention_pct',
+                 (SELECT round_even(avg(retention_pct), 2) FROM cohort_retention WHERE month_number = 1)
+UNION ALL SELECT 'repeat_avg_spent', repeat_avg_spent FROM people
+UNION ALL SELECT 'one_time_avg_spent', one_time_avg_spent FROM people
+UNION ALL SELECT 'champions_lost_clv_ratio', champions_lost_clv_ratio FROM seg
+UNION ALL SELECT 'revenue_at_risk', revenue_at_risk FROM seg
+UNION ALL SELECT 'clv_uplift_potential', (SELECT uplift FROM clv_uplift WHERE segment = 'Total')
+""",
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+    customer_clv=CUSTOMER_CLV_SQL,
+    cohort_retention=COHORT_RETENTION_SQL,
+    clv_uplift=CLV_UPLIFT_SQL,
+)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import first_of_month, pct, round_half_even
+from churnscope.functions.sqltext import with_views
 from churnscope.functions.stats import count_share
+from churnscope.operators.customers import CUSTOMER_CHURN_TABLE_SQL
+from churnscope.operators.fact import ORDER_FACT_SQL
 from churnscope.operators.customers import CHURN_DAYS, PERSON
 
 # Average-order-value bands: label and sort order; a value on an edge
@@ -171,3 +174,99 @@ def monthly_churn_snapshots(fact: DataFrame, days: int = CHURN_DAYS) -> DataFram
         churned.cast("long").alias("churned"),
         pct(churned, F.col("customers"), 2).alias("churn_rate_pct"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries return.
+
+
+def _over_customers(body: str) -> str:
+    return with_views(body, customer_churn_table=CUSTOMER_CHURN_TABLE_SQL)
+
+
+CHURN_RATE_SQL = _over_customers(
+    """
+SELECT churn_label, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS pct
+FROM customer_churn_table GROUP BY churn_label
+"""
+)
+
+REVIEW_BY_CHURN_STATUS_SQL = _over_customers(
+    """
+SELECT churn_label, round_even(avg(avg_review), 2) AS avg_review_score, count(*) AS customers
+FROM customer_churn_table WHERE avg_review IS NOT NULL GROUP BY churn_label
+"""
+)
+
+CHURN_BY_REVIEW_SCORE_SQL = _over_customers(
+    """
+SELECT CAST(round_even(avg_review, 0) AS INTEGER) AS review_bucket, churn_label, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(round_even(avg_review, 0) AS INTEGER)) AS share
+FROM customer_churn_table WHERE avg_review IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+CHURN_BY_LATE_DELIVERY_SQL = _over_customers(
+    """
+SELECT was_late, churn_label,
+       CASE WHEN was_late THEN 'Late Delivery' ELSE 'On Time' END AS late_label,
+       count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY was_late), 2) AS pct
+FROM customer_churn_table GROUP BY was_late, churn_label
+"""
+)
+
+CHURN_BY_VALUE_BAND_SQL = _over_customers(
+    """
+SELECT value_band, band_order, churn_label, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY value_band), 1) AS pct
+FROM (
+    SELECT churn_label,
+           CASE WHEN avg_order_value < 50 THEN 'Low (<R$50)'
+                WHEN avg_order_value < 150 THEN 'Medium (R$50-150)'
+                WHEN avg_order_value < 300 THEN 'High (R$150-300)'
+                ELSE 'Premium (>R$300)' END AS value_band,
+           CASE WHEN avg_order_value < 50 THEN 1 WHEN avg_order_value < 150 THEN 2
+                WHEN avg_order_value < 300 THEN 3 ELSE 4 END AS band_order
+    FROM customer_churn_table WHERE avg_order_value IS NOT NULL)
+GROUP BY value_band, band_order, churn_label
+"""
+)
+
+CHURN_SUMMARY_SQL = _over_customers(
+    """
+SELECT count(*) AS customers,
+       count(*) FILTER (WHERE churned = 1) AS churned,
+       count(*) FILTER (WHERE churned = 0) AS retained,
+       round_even(count(*) FILTER (WHERE churned = 1) * 100.0 / count(*), 1) AS churned_pct,
+       round_even(count(*) FILTER (WHERE churned = 0) * 100.0 / count(*), 1) AS retained_pct,
+       round_even(avg(avg_review) FILTER (WHERE churned = 1), 2) AS avg_review_churned,
+       round_even(avg(avg_review) FILTER (WHERE churned = 0), 2) AS avg_review_retained
+FROM customer_churn_table
+"""
+)
+
+MONTHLY_CHURN_SNAPSHOTS_SQL = with_views(
+    """
+SELECT s.snapshot_date, count(*) AS customers,
+       count(*) FILTER (WHERE date_diff('microsecond', p.last_before,
+                                        CAST(s.snapshot_date AS TIMESTAMP)) / 86400000000.0 > 180)
+         AS churned,
+       round_even(count(*) FILTER (WHERE date_diff('microsecond', p.last_before,
+                                        CAST(s.snapshot_date AS TIMESTAMP)) / 86400000000.0 > 180)
+                  * 100.0 / count(*), 2) AS churn_rate_pct
+FROM (
+    SELECT CAST(unnest(generate_series(
+               date_trunc('month', min(order_purchase_timestamp)) + INTERVAL 1 MONTH,
+               date_trunc('month', max(order_purchase_timestamp)) + INTERVAL 1 MONTH,
+               INTERVAL 1 MONTH)) AS DATE) AS snapshot_date
+    FROM order_fact) s
+CROSS JOIN LATERAL (
+    SELECT customer_unique_id, max(order_purchase_timestamp) AS last_before
+    FROM order_fact f
+    WHERE f.order_purchase_timestamp < CAST(s.snapshot_date AS TIMESTAMP)
+    GROUP BY customer_unique_id) p
+GROUP BY s.snapshot_date
+""",
+    order_fact=ORDER_FACT_SQL,
+)

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from churnscope.functions.exprs import days_between, money, round_half_even, safe_div
 from churnscope.functions.ranking import exact_quantiles
 from churnscope.functions.stats import exact_median, histogram, six_number_summary
+from churnscope.functions.sqltext import with_views
 from churnscope.operators.customers import PERSON
+from churnscope.operators.fact import ORDER_FACT_SQL
+from churnscope.operators.rfm import RFM_SEGMENTATION_SQL
 
 ONE_TIME_YEARS = 0.5
 AT_RISK_SEGMENTS = ("At Risk", "Cant Lose Them")
@@ -192,3 +195,113 @@ def approx_clv_median_by_segment(clv: DataFrame, accuracy: int = 10_000) -> Data
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.percentile_approx("clv", 0.5, accuracy).alias("median_clv_estimate"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries return.
+
+CUSTOMER_CLV_SQL = with_views(
+    """
+SELECT customer_unique_id, frequency, monetary, segment,
+       monetary / frequency AS avg_order_value,
+       frequency / nullif(y, 0) AS frequency_per_year,
+       CASE WHEN frequency = 1 THEN 0.5 ELSE y END AS lifespan_years,
+       (monetary / frequency) * (frequency / nullif(y, 0))
+         * CASE WHEN frequency = 1 THEN 0.5 ELSE y END AS clv
+FROM rfm_segmentation,
+     (SELECT date_diff('microsecond', min(order_purchase_timestamp),
+                       max(order_purchase_timestamp)) / 86400000000.0 / 365.0 AS y
+      FROM order_fact) span
+""",
+    order_fact=ORDER_FACT_SQL,
+    rfm_segmentation=RFM_SEGMENTATION_SQL,
+)
+
+
+def _over_clv(body: str, **more: str) -> str:
+    return with_views(body, customer_clv=CUSTOMER_CLV_SQL, **more)
+
+
+CLV_DISTRIBUTION_SUMMARY_SQL = _over_clv(
+    """
+SELECT count(*) AS persons, min(clv) AS min_clv, quantile_cont(clv, 0.25) AS q1,
+       quantile_cont(clv, 0.5) AS median_clv, avg(clv) AS mean_clv,
+       quantile_cont(clv, 0.75) AS q3, max(clv) AS max_clv
+FROM customer_clv
+"""
+)
+
+CLV_BY_SEGMENT_SQL = _over_clv(
+    """
+SELECT segment, count(*) AS customers,
+       round_even(avg(clv), 2) AS avg_clv,
+       round_even(quantile_cont(clv, 0.5), 2) AS median_clv,
+       round_even(coalesce(sum(clv), 0), 0) AS total_clv,
+       round_even(avg(monetary), 2) AS avg_monetary
+FROM customer_clv GROUP BY segment
+"""
+)
+
+REVENUE_AT_RISK_SQL = _over_clv(
+    """
+SELECT count(*) AS customers,
+       round_even(coalesce(sum(clv), 0), 0) AS total_clv,
+       round_even(avg(clv), 2) AS avg_clv,
+       round_even(CAST(coalesce(sum(CAST(monetary AS DECIMAL(28,2))), 0) AS DOUBLE), 0) AS total_revenue
+FROM customer_clv WHERE segment IN ('At Risk', 'Cant Lose Them')
+"""
+)
+
+CLV_UPLIFT_SQL = with_views(
+    """
+WITH src AS (
+    SELECT segment, customers,
+           customers * ((SELECT max(avg_clv) FROM clv_by_segment WHERE segment = 'Champions')
+                        - avg_clv) AS uplift
+    FROM clv_by_segment WHERE segment IN ('At Risk', 'Cant Lose Them')
+)
+SELECT segment, customers, uplift FROM src
+UNION ALL
+SELECT 'Total', coalesce(sum(customers), 0), round_even(sum(uplift), 0) FROM src
+""",
+    clv_by_segment=CLV_BY_SEGMENT_SQL,
+)
+
+CLV_HISTOGRAM_SQL = _over_clv(
+    """
+WITH vals AS (
+    SELECT segment, clv FROM customer_clv
+    WHERE clv < (SELECT quantile_cont(clv, 0.95) FROM customer_clv)
+), s AS (
+    SELECT min(clv) AS lo,
+           CASE WHEN max(clv) = min(clv) THEN 0.0 ELSE (max(clv) - min(clv)) / 39 END AS width,
+           CASE WHEN max(clv) = min(clv) THEN 1 ELSE 40 END AS nb
+    FROM vals HAVING count(*) > 0
+), counted AS (
+    SELECT v.segment,
+           CASE WHEN s.width = 0 THEN 0
+                ELSE CAST(ceil((v.clv - s.lo) / s.width - 0.5) AS INTEGER) END AS bin,
+           count(*) AS n
+    FROM vals v, s GROUP BY 1, 2
+)
+SELECT b.bin, g.segment, s.lo + b.bin * s.width AS bin_center, coalesce(c.n, 0) AS n
+FROM s
+CROSS JOIN LATERAL (SELECT CAST(range AS INTEGER) AS bin FROM range(s.nb)) b
+CROSS JOIN (SELECT DISTINCT segment FROM vals) g
+LEFT JOIN counted c ON c.bin = b.bin AND c.segment = g.segment
+"""
+)
+
+CLV_SUMMARY_SQL = _over_clv(
+    """
+SELECT round_even(avg(clv), 2) AS avg_clv,
+       round_even(quantile_cont(clv, 0.5), 2) AS median_clv,
+       round_even(sum(clv), 0) AS total_clv,
+       (SELECT max(avg_clv) FROM clv_by_segment WHERE segment = 'Champions') AS champions_avg_clv,
+       (SELECT max(avg_clv) FROM clv_by_segment WHERE segment = 'Lost') AS lost_avg_clv,
+       round_even((SELECT max(avg_clv) FROM clv_by_segment WHERE segment = 'Champions')
+                  / nullif((SELECT max(avg_clv) FROM clv_by_segment WHERE segment = 'Lost'), 0), 1)
+         AS champions_lost_ratio
+FROM customer_clv
+""",
+    clv_by_segment=CLV_BY_SEGMENT_SQL,
+)

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import month_label, months_between_starts, round_half_even, safe_div
+from churnscope.functions.sqltext import with_views
 from churnscope.operators.customers import PERSON
+from churnscope.operators.fact import ORDER_FACT_SQL
 
 DEFAULT_START = dt.date(2017, 1, 1)
 DEFAULT_END = dt.date(2018, 4, 1)
@@ -152,3 +154,77 @@ def retention_milestones(curve: DataFrame, months: tuple[int, ...] = (0, 1, 3, 6
     spark = curve.sparkSession
     wanted = spark.createDataFrame([(m,) for m in months], "month_number int")
     return wanted.join(curve, "month_number", "left").select("month_number", "avg_retention")
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries return.
+
+COHORT_COUNTS_SQL = with_views(
+    """
+WITH assigned AS (
+    SELECT customer_unique_id, order_month,
+           min(order_month) OVER (PARTITION BY customer_unique_id) AS cohort_month
+    FROM order_fact
+), cells AS (
+    SELECT cohort_month,
+           CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS month_number,
+           count(DISTINCT customer_unique_id)
+             + max(CASE WHEN customer_unique_id IS NULL THEN 1 ELSE 0 END) AS customers
+    FROM assigned GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.month_number, c.customers, z.customers AS cohort_size
+FROM cells c JOIN cells z ON z.cohort_month = c.cohort_month AND z.month_number = 0
+""",
+    order_fact=ORDER_FACT_SQL,
+)
+
+COHORT_RETENTION_SQL = with_views(
+    """
+SELECT cohort_month, month_number, strftime(cohort_month, '%b %Y') AS cohort_label,
+       customers, cohort_size,
+       round_even(customers * 100.0 / cohort_size, 1) AS retention_pct
+FROM cohort_counts
+WHERE cohort_month BETWEEN DATE '2017-01-01' AND DATE '2018-04-01' AND month_number <= 12
+""",
+    cohort_counts=COHORT_COUNTS_SQL,
+)
+
+MONTH1_RETENTION_RANKING_SQL = with_views(
+    """
+SELECT cohort_month, cohort_label, retention_pct,
+       CAST(row_number() OVER (ORDER BY retention_pct DESC, cohort_month) AS INTEGER) AS cohort_rank
+FROM cohort_retention WHERE month_number = 1
+""",
+    cohort_retention=COHORT_RETENTION_SQL,
+)
+
+MONTH1_RETENTION_SUMMARY_SQL = with_views(
+    """
+SELECT count(*) AS cohorts,
+       round_even(avg(retention_pct), 2) AS mean_pct,
+       (SELECT cohort_label FROM month1_retention_ranking
+        ORDER BY retention_pct DESC, cohort_month LIMIT 1) AS best_cohort,
+       max(retention_pct) AS best_pct,
+       (SELECT cohort_label FROM month1_retention_ranking
+        ORDER BY retention_pct ASC, cohort_month DESC LIMIT 1) AS worst_cohort,
+       min(retention_pct) AS worst_pct
+FROM month1_retention_ranking
+""",
+    month1_retention_ranking=MONTH1_RETENTION_RANKING_SQL,
+)
+
+RETENTION_CURVE_SQL = with_views(
+    """
+SELECT month_number, count(*) AS cohorts, round_even(avg(retention_pct), 2) AS avg_retention
+FROM cohort_retention GROUP BY month_number
+""",
+    cohort_retention=COHORT_RETENTION_SQL,
+)
+
+RETENTION_MILESTONES_SQL = with_views(
+    """
+SELECT CAST(m.month_number AS INTEGER) AS month_number, c.avg_retention
+FROM (VALUES (0), (1), (3), (6), (12)) m(month_number)
+LEFT JOIN retention_curve c ON c.month_number = m.month_number
+""",
+    retention_curve=RETENTION_CURVE_SQL,
+)

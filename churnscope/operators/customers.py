@@ -21,7 +21,9 @@ from churnscope.functions.exprs import (
     round_half_even,
     safe_div,
 )
+from churnscope.functions.sqltext import with_views
 from churnscope.functions.stats import count_share, exact_median, histogram
+from churnscope.operators.fact import ORDER_FACT_SQL
 
 CHURN_DAYS = 180
 PERSON = "customer_unique_id"
@@ -216,3 +218,147 @@ def loyalty_uplift(customers: DataFrame, target_rate: float = 0.08) -> DataFrame
         round_half_even(extra, 0).alias("additional_repeats"),
         round_half_even(extra * (F.col("_rep") - F.col("_one")), 0).alias("revenue_uplift"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries return.
+
+CUSTOMER_CHURN_TABLE_SQL = with_views(
+    """
+SELECT customer_unique_id, total_orders, total_spent, avg_order_value, first_order,
+       last_order, avg_review, customer_type, days_since_last_order,
+       CAST(CASE WHEN days_since_last_order > 180 THEN 1 ELSE 0 END AS INTEGER) AS churned,
+       CASE WHEN days_since_last_order > 180 THEN 'Churned' ELSE 'Retained' END AS churn_label,
+       avg_delay, was_late
+FROM (
+    SELECT customer_unique_id,
+           count(*) AS total_orders,
+           CAST(coalesce(sum(CAST(order_value AS DECIMAL(28,2))), 0) AS DOUBLE) AS total_spent,
+           avg(order_value) AS avg_order_value,
+           min(order_purchase_timestamp) AS first_order,
+           max(order_purchase_timestamp) AS last_order,
+           avg(review_score) AS avg_review,
+           CASE WHEN count(*) = 1 THEN 'One-Time' ELSE 'Repeat' END AS customer_type,
+           date_diff('microsecond', max(order_purchase_timestamp),
+                     (SELECT max(order_purchase_timestamp) FROM order_fact)) / 86400000000.0
+             AS days_since_last_order,
+           avg(delivery_delay) AS avg_delay,
+           coalesce(bool_or(is_late), false) AS was_late
+    FROM order_fact GROUP BY customer_unique_id
+)
+""",
+    order_fact=ORDER_FACT_SQL,
+)
+
+CUSTOMER_TYPE_SHARE_SQL = with_views(
+    """
+SELECT customer_type, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS pct
+FROM customer_churn_table GROUP BY customer_type
+""",
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)
+
+PURCHASE_FREQUENCY_SQL = with_views(
+    """
+SELECT total_orders, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1) AS pct
+FROM customer_churn_table WHERE total_orders <= 10 GROUP BY total_orders
+""",
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)
+
+DAYS_TO_SECOND_ORDER_SQL = with_views(
+    """
+SELECT customer_unique_id,
+       date_diff('microsecond', first_ts, second_ts) / 86400000000.0 AS days_to_second
+FROM (
+    SELECT customer_unique_id,
+           max(CASE WHEN rn = 1 THEN order_purchase_timestamp END) AS first_ts,
+           max(CASE WHEN rn = 2 THEN order_purchase_timestamp END) AS second_ts
+    FROM (
+        SELECT customer_unique_id, order_purchase_timestamp,
+               row_number() OVER (PARTITION BY customer_unique_id
+                                  ORDER BY order_purchase_timestamp) AS rn
+        FROM order_fact)
+    WHERE rn <= 2 GROUP BY customer_unique_id)
+WHERE second_ts > first_ts
+""",
+    order_fact=ORDER_FACT_SQL,
+)
+
+SECOND_ORDER_STATS_SQL = with_views(
+    """
+SELECT count(*) AS customers,
+       round_even(avg(days_to_second), 1) AS mean_days,
+       round_even(quantile_cont(days_to_second, 0.5), 1) AS median_days
+FROM days_to_second_order
+""",
+    days_to_second_order=DAYS_TO_SECOND_ORDER_SQL,
+)
+
+SECOND_ORDER_HISTOGRAM_SQL = with_views(
+    """
+SELECT b.bin, s.lo + b.bin * s.width AS bin_center, coalesce(c.n, 0) AS n, s.median_days
+FROM (SELECT min(days_to_second) AS lo,
+             CASE WHEN max(days_to_second) = min(days_to_second) THEN 0.0
+                  ELSE (max(days_to_second) - min(days_to_second)) / 29 END AS width,
+             CASE WHEN max(days_to_second) = min(days_to_second) THEN 1 ELSE 30 END AS nb,
+             (SELECT quantile_cont(days_to_second, 0.5) FROM days_to_second_order) AS median_days
+      FROM days_to_second_order WHERE days_to_second <= 365 HAVING count(*) > 0) s
+CROSS JOIN LATERAL (SELECT CAST(range AS INTEGER) AS bin FROM range(s.nb)) b
+LEFT JOIN (
+    SELECT CASE WHEN s2.width = 0 THEN 0
+                ELSE CAST(ceil((d.days_to_second - s2.lo) / s2.width - 0.5) AS INTEGER) END AS bin,
+           count(*) AS n
+    FROM days_to_second_order d,
+         (SELECT min(days_to_second) AS lo,
+                 CASE WHEN max(days_to_second) = min(days_to_second) THEN 0.0
+                      ELSE (max(days_to_second) - min(days_to_second)) / 29 END AS width
+          FROM days_to_second_order WHERE days_to_second <= 365) s2
+    WHERE d.days_to_second <= 365 GROUP BY 1) c ON c.bin = b.bin
+""",
+    days_to_second_order=DAYS_TO_SECOND_ORDER_SQL,
+)
+
+REVENUE_BY_CUSTOMER_TYPE_SQL = with_views(
+    """
+SELECT customer_type, customers, total_revenue, avg_spent,
+       round_even(total_revenue * 100.0 / nullif(sum(total_revenue) OVER (), 0), 1) AS revenue_pct
+FROM (
+    SELECT customer_type, count(*) AS customers,
+           round_even(CAST(sum(CAST(total_spent AS DECIMAL(28,2))) AS DOUBLE), 0) AS total_revenue,
+           round_even(avg(total_spent), 2) AS avg_spent
+    FROM customer_churn_table GROUP BY customer_type)
+""",
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)
+
+CUSTOMER_SUMMARY_SQL = with_views(
+    """
+SELECT count(*) AS customers,
+       count(*) FILTER (WHERE customer_type = 'One-Time') AS one_time_buyers,
+       count(*) FILTER (WHERE customer_type = 'Repeat') AS repeat_buyers,
+       round_even(count(*) FILTER (WHERE customer_type = 'Repeat') * 100.0 / count(*), 2)
+         AS repeat_rate_pct,
+       max(total_orders) AS max_orders,
+       round_even(avg(total_spent) FILTER (WHERE customer_type = 'One-Time'), 2) AS avg_spent_one_time,
+       round_even(avg(total_spent) FILTER (WHERE customer_type = 'Repeat'), 2) AS avg_spent_repeat
+FROM customer_churn_table
+""",
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)
+
+LOYALTY_UPLIFT_SQL = with_views(
+    """
+SELECT customers, current_rate, 0.08 AS target_rate,
+       round_even(customers * (0.08 - current_rate), 0) AS additional_repeats,
+       round_even(customers * (0.08 - current_rate) * (rep - one), 0) AS revenue_uplift
+FROM (
+    SELECT count(*) AS customers,
+           count(*) FILTER (WHERE customer_type = 'Repeat') / count(*) AS current_rate,
+           avg(total_spent) FILTER (WHERE customer_type = 'Repeat') AS rep,
+           avg(total_spent) FILTER (WHERE customer_type = 'One-Time') AS one
+    FROM customer_churn_table)
+""",
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)

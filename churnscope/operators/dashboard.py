@@ -22,7 +22,10 @@ from churnscope.operators.cohorts import (
     cohort_counts,
     cohort_retention,
 )
-from churnscope.operators.customers import PERSON
+from churnscope.functions.sqltext import with_views
+from churnscope.operators.clv import CLV_UPLIFT_SQL, CUSTOMER_CLV_SQL
+from churnscope.operators.customers import CUSTOMER_CHURN_TABLE_SQL, PERSON
+from churnscope.operators.fact import ORDER_FACT_SQL
 from churnscope.operators.orders import delivery_status, orders_per_month, top_states
 
 DEFAULT_YEAR = 2017
@@ -198,3 +201,152 @@ def dashboard_refresh(fact: DataFrame, customers: DataFrame) -> DataFrame:
         "one_time_rate_pct",
         "repeat_rate_pct",
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries return,
+# for the default year 2017.
+
+ACTIVE_CUSTOMERS_SQL = with_views(
+    """
+SELECT c.customer_unique_id, c.total_orders, c.total_spent, c.customer_type,
+       c.days_since_last_order, c.churned, c.churn_label
+FROM customer_churn_table c
+WHERE EXISTS (SELECT 1 FROM order_fact f
+              WHERE f.order_year = 2017
+                AND f.customer_unique_id IS NOT DISTINCT FROM c.customer_unique_id)
+""",
+    order_fact=ORDER_FACT_SQL,
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)
+
+YEAR_ORDER_BREAKDOWNS_SQL = with_views(
+    """
+WITH s AS (SELECT * FROM order_fact WHERE order_year = 2017)
+SELECT 'order_month' AS dimension, strftime(order_month, '%Y-%m-%d') AS value,
+       count(*) AS n, CAST(NULL AS DOUBLE) AS pct
+FROM s GROUP BY order_month
+UNION ALL
+SELECT 'customer_state', customer_state, n, NULL FROM (
+    SELECT customer_state, count(*) AS n FROM s GROUP BY customer_state
+    ORDER BY n DESC, customer_state ASC NULLS LAST LIMIT 10)
+UNION ALL
+SELECT 'payment_type', payment_type, count(*),
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1)
+FROM s WHERE payment_type IS NOT NULL GROUP BY payment_type
+UNION ALL
+SELECT 'review_score', CAST(review_score AS VARCHAR), count(*),
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1)
+FROM s WHERE review_score IS NOT NULL GROUP BY review_score
+UNION ALL
+SELECT 'delivery_status', CASE WHEN is_late THEN 'Late' ELSE 'On Time' END, count(*),
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1)
+FROM s WHERE is_late IS NOT NULL GROUP BY 2
+""",
+    order_fact=ORDER_FACT_SQL,
+)
+
+YEAR_CUSTOMER_BREAKDOWNS_SQL = with_views(
+    """
+SELECT 'churn_label' AS dimension, churn_label AS value, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1) AS pct
+FROM active_customers GROUP BY churn_label
+UNION ALL
+SELECT 'customer_type', customer_type, count(*),
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1)
+FROM active_customers GROUP BY customer_type
+""",
+    active_customers=ACTIVE_CUSTOMERS_SQL,
+)
+
+YEAR_CHURN_BY_REVIEW_SQL = with_views(
+    """
+WITH p AS (
+    SELECT customer_unique_id, CAST(round_even(avg(review_score), 0) AS INTEGER) AS review_bucket
+    FROM order_fact WHERE order_year = 2017 AND review_score IS NOT NULL
+    GROUP BY customer_unique_id
+)
+SELECT p.review_bucket, c.churn_label, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY p.review_bucket) AS share
+FROM p JOIN customer_churn_table c
+  ON c.customer_unique_id IS NOT DISTINCT FROM p.customer_unique_id
+GROUP BY 1, 2
+""",
+    order_fact=ORDER_FACT_SQL,
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)
+
+_YEAR_CELLS_SQL = """
+WITH assigned AS (
+    SELECT customer_unique_id, order_month,
+           min(order_month) OVER (PARTITION BY customer_unique_id) AS cohort_month
+    FROM order_fact WHERE order_year = 2017
+), cells AS (
+    SELECT cohort_month,
+           CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS month_number,
+           count(DISTINCT customer_unique_id)
+             + max(CASE WHEN customer_unique_id IS NULL THEN 1 ELSE 0 END) AS customers
+    FROM assigned GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.month_number, c.customers, z.customers AS cohort_size
+FROM cells c JOIN cells z ON z.cohort_month = c.cohort_month AND z.month_number = 0
+"""
+
+YEAR_COHORT_RETENTION_SQL = with_views(
+    """
+SELECT cohort_month, month_number, strftime(cohort_month, '%b %Y') AS cohort_label,
+       customers, cohort_size, round_even(customers * 100.0 / cohort_size, 1) AS retention_pct
+FROM year_cells
+WHERE cohort_month BETWEEN DATE '2017-01-01' AND DATE '2018-04-01' AND month_number <= 12
+""",
+    order_fact=ORDER_FACT_SQL,
+    year_cells=_YEAR_CELLS_SQL,
+)
+
+YEAR_RETENTION_CURVE_SQL = with_views(
+    """
+SELECT month_number, count(*) AS cohorts,
+       round_even(avg(customers * 100.0 / cohort_size), 2) AS avg_retention
+FROM year_cells WHERE month_number <= 12 GROUP BY month_number
+""",
+    order_fact=ORDER_FACT_SQL,
+    year_cells=_YEAR_CELLS_SQL,
+)
+
+SEGMENT_KPIS_SQL = with_views(
+    """
+SELECT (SELECT count(*) FROM customer_clv WHERE segment = 'Champions') AS champions,
+       (SELECT count(*) FROM customer_clv WHERE segment = 'At Risk') AS at_risk,
+       (SELECT uplift FROM clv_uplift WHERE segment = 'Total') AS clv_uplift
+""",
+    customer_clv=CUSTOMER_CLV_SQL,
+    clv_uplift=CLV_UPLIFT_SQL,
+)
+
+DASHBOARD_REFRESH_SQL = with_views(
+    """
+WITH tagged AS (
+    SELECT 'All' AS year_filter, customer_unique_id, order_value FROM order_fact
+    UNION ALL
+    SELECT CAST(order_year AS VARCHAR), customer_unique_id, order_value FROM order_fact
+), o AS (
+    SELECT year_filter, count(*) AS orders,
+           round_even(CAST(coalesce(sum(CAST(order_value AS DECIMAL(28,2))), 0) AS DOUBLE), 0)
+             AS revenue,
+           round_even(avg(order_value), 2) AS avg_order_value
+    FROM tagged GROUP BY year_filter
+), a AS (
+    SELECT DISTINCT year_filter, customer_unique_id FROM tagged
+)
+SELECT o.year_filter, o.orders, count(*) AS customers, o.revenue, o.avg_order_value,
+       round_even(count(*) FILTER (WHERE c.churned = 1) * 100.0 / count(*), 1) AS churn_rate_pct,
+       round_even(count(*) FILTER (WHERE c.customer_type = 'One-Time') * 100.0 / count(*), 1)
+         AS one_time_rate_pct,
+       round_even(count(*) FILTER (WHERE c.customer_type = 'Repeat') * 100.0 / count(*), 1)
+         AS repeat_rate_pct
+FROM o JOIN a ON a.year_filter = o.year_filter
+JOIN customer_churn_table c ON c.customer_unique_id IS NOT DISTINCT FROM a.customer_unique_id
+GROUP BY o.year_filter, o.orders, o.revenue, o.avg_order_value
+""",
+    order_fact=ORDER_FACT_SQL,
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)

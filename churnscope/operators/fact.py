@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.functions.sqltext import with_views
 from churnscope.functions.exprs import (
     MONEY_SUM_TYPE,
     count_distinct_with_null,
@@ -219,3 +220,92 @@ def category_revenue(
         F.sum("_revenue").cast("double").alias("revenue"),
         F.sum("_freight").cast("double").alias("freight"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries return.
+
+ORDER_FACT_SQL = """
+WITH lines AS (
+    SELECT order_id,
+           CASE WHEN count(price) = count(*) AND count(freight_value) = count(*)
+                THEN sum(price + freight_value) END AS order_value,
+           count(*) AS total_items
+    FROM order_lines GROUP BY order_id
+), pay AS (
+    SELECT order_id, payment_type FROM (
+        SELECT order_id, payment_type,
+               row_number() OVER (PARTITION BY order_id
+                                  ORDER BY payment_sequential, payment_type) AS rn
+        FROM order_payments) WHERE rn = 1
+), rev AS (
+    SELECT order_id, review_score FROM (
+        SELECT order_id, review_score,
+               row_number() OVER (PARTITION BY order_id
+                                  ORDER BY review_creation_date,
+                                           review_answer_timestamp NULLS LAST,
+                                           review_id, review_score) AS rn
+        FROM order_reviews) WHERE rn = 1
+)
+SELECT o.order_id, b.customer_unique_id, b.customer_state, b.customer_city,
+       o.order_purchase_timestamp, o.order_delivered_customer_date,
+       o.order_estimated_delivery_date,
+       CAST(l.order_value AS DOUBLE) AS order_value,
+       CAST(l.total_items AS BIGINT) AS total_items,
+       p.payment_type,
+       CAST(r.review_score AS INTEGER) AS review_score,
+       CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS order_month,
+       CAST(year(o.order_purchase_timestamp) AS INTEGER) AS order_year,
+       date_diff('microsecond', o.order_estimated_delivery_date,
+                 o.order_delivered_customer_date) / 86400000000.0 AS delivery_delay,
+       date_diff('microsecond', o.order_estimated_delivery_date,
+                 o.order_delivered_customer_date) > 0 AS is_late
+FROM shop_orders o
+LEFT JOIN buyers b ON b.customer_id = o.customer_id
+LEFT JOIN lines l ON l.order_id = o.order_id
+LEFT JOIN pay p ON p.order_id = o.order_id
+LEFT JOIN rev r ON r.order_id = o.order_id
+WHERE o.order_status = 'delivered'
+"""
+
+ORDER_FACT_CHECK_SQL = with_views(
+    """
+SELECT count(*) AS orders,
+       count(DISTINCT customer_unique_id)
+         + max(CASE WHEN customer_unique_id IS NULL THEN 1 ELSE 0 END) AS customers,
+       min(order_purchase_timestamp) AS first_purchase,
+       max(order_purchase_timestamp) AS last_purchase,
+       count(*) FILTER (WHERE customer_unique_id IS NULL) AS missing_customer_unique_id,
+       count(*) FILTER (WHERE customer_state IS NULL) AS missing_customer_state,
+       count(*) FILTER (WHERE order_delivered_customer_date IS NULL)
+         AS missing_order_delivered_customer_date,
+       count(*) FILTER (WHERE order_value IS NULL) AS missing_order_value,
+       count(*) FILTER (WHERE total_items IS NULL) AS missing_total_items,
+       count(*) FILTER (WHERE payment_type IS NULL) AS missing_payment_type,
+       count(*) FILTER (WHERE review_score IS NULL) AS missing_review_score,
+       count(*) FILTER (WHERE delivery_delay IS NULL) AS missing_delivery_delay
+FROM order_fact
+""",
+    order_fact=ORDER_FACT_SQL,
+)
+
+CATEGORY_TRANSLATION_SQL = """
+SELECT p.product_id, p.product_category_name,
+       coalesce(c.product_category_name_english, p.product_category_name) AS category
+FROM products p
+LEFT JOIN category_names c ON c.product_category_name = p.product_category_name
+"""
+
+CATEGORY_REVENUE_SQL = with_views(
+    """
+SELECT t.category,
+       count(*) AS lines,
+       count(DISTINCT l.order_id) AS orders,
+       CAST(coalesce(sum(l.price), 0) AS DOUBLE) AS revenue,
+       CAST(coalesce(sum(l.freight_value), 0) AS DOUBLE) AS freight
+FROM order_lines l
+JOIN shop_orders o ON o.order_id = l.order_id AND o.order_status = 'delivered'
+LEFT JOIN category_translation t ON t.product_id = l.product_id
+GROUP BY t.category
+""",
+    category_translation=CATEGORY_TRANSLATION_SQL,
+)

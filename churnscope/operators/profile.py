@@ -234,3 +234,59 @@ def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return _union(frames)
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries return.
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in RAW_TABLES
+)
+
+ORDER_TIME_RANGE_SQL = """
+SELECT min(order_purchase_timestamp) AS earliest_order,
+       max(order_purchase_timestamp) AS latest_order,
+       date_diff('microsecond', min(order_purchase_timestamp),
+                 max(order_purchase_timestamp)) / 86400000000.0 AS total_days
+FROM shop_orders
+"""
+
+ORDER_STATUS_DISTRIBUTION_SQL = """
+SELECT order_status, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS pct
+FROM shop_orders GROUP BY order_status
+"""
+
+KEY_CARDINALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS key_column, "
+    f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct_values "
+    f"FROM {t}"
+    for t, c in CARDINALITY_KEYS
+)
+
+ORPHAN_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}.{cc}->{p}.{pc}' AS relation,
+       count(*) AS child_rows,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} WHERE {p}.{pc} = x.{cc})) AS orphan_rows,
+       count(DISTINCT x.{cc}) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} WHERE {p}.{pc} = x.{cc}))
+         AS orphan_keys
+FROM {c} x WHERE x.{cc} IS NOT NULL"""
+    for c, cc, p, pc in REFERENCES
+)
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS extra_copies,
+       (SELECT count(*) FROM (SELECT {first} FROM {t} GROUP BY {first} HAVING count(*) >= 2))
+         AS repeated_keys"""
+    for t, first in (
+        ("shop_orders", "order_id"),
+        ("buyers", "customer_id"),
+        ("order_lines", "order_id"),
+        ("order_payments", "order_id"),
+        ("order_reviews", "review_id"),
+        ("products", "product_id"),
+        ("sellers", "seller_id"),
+        ("category_names", "product_category_name"),
+    )
+)

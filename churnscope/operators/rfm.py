@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from churnscope.functions.exprs import money, round_half_even, safe_div
 from churnscope.functions.ranking import exact_ntile
 from churnscope.functions.stats import count_share, six_number_summary
-from churnscope.operators.customers import PERSON, customer_churn_table
+from churnscope.functions.sqltext import with_views
+from churnscope.operators.customers import CUSTOMER_CHURN_TABLE_SQL, PERSON, customer_churn_table
 
 TILES = 5
 
@@ -191,3 +192,145 @@ def segment_migration(
         .groupBy("segment_before", "segment_after")
         .agg(F.count(F.lit(1)).cast("long").alias("persons"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the queries return.
+
+RFM_SEGMENTATION_SQL = with_views(
+    """
+SELECT customer_unique_id, recency, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score + f_score + m_score AS INTEGER) AS rfm_score,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+            WHEN r_score >= 4 AND f_score <= 2 THEN 'Potential Loyalists'
+            WHEN r_score >= 3 AND f_score <= 2 AND m_score >= 3 THEN 'Promising'
+            WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+            WHEN r_score <= 2 AND f_score <= 2 AND m_score >= 3 THEN 'Cant Lose Them'
+            WHEN r_score = 1 AND f_score = 1 THEN 'Lost'
+            ELSE 'Need Attention' END AS segment
+FROM (
+    SELECT customer_unique_id,
+           days_since_last_order AS recency, total_orders AS frequency, total_spent AS monetary,
+           CAST(ntile(5) OVER (ORDER BY days_since_last_order DESC,
+                               customer_unique_id ASC NULLS LAST) AS INTEGER) AS r_score,
+           CAST(ntile(5) OVER (ORDER BY total_orders, customer_unique_id ASC NULLS LAST)
+                AS INTEGER) AS f_score,
+           CAST(ntile(5) OVER (ORDER BY total_spent, customer_unique_id ASC NULLS LAST)
+                AS INTEGER) AS m_score
+    FROM customer_churn_table)
+""",
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)
+
+
+def _over_segments(body: str) -> str:
+    return with_views(body, rfm_segmentation=RFM_SEGMENTATION_SQL)
+
+
+RFM_SCORE_SUMMARY_SQL = _over_segments(
+    """
+SELECT CAST(min(rfm_score) AS DOUBLE) AS min_score,
+       quantile_cont(rfm_score, 0.25) AS q1,
+       quantile_cont(rfm_score, 0.5) AS median,
+       avg(rfm_score) AS mean_score,
+       quantile_cont(rfm_score, 0.75) AS q3,
+       CAST(max(rfm_score) AS DOUBLE) AS max_score
+FROM rfm_segmentation
+"""
+)
+
+SEGMENT_DISTRIBUTION_SQL = _over_segments(
+    """
+SELECT segment, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1) AS pct
+FROM rfm_segmentation GROUP BY segment
+"""
+)
+
+SEGMENT_REVENUE_SQL = _over_segments(
+    """
+SELECT segment, customers, total_revenue, avg_revenue, avg_recency, avg_frequency,
+       round_even(total_revenue * 100.0 / nullif(sum(total_revenue) OVER (), 0), 1) AS revenue_pct
+FROM (
+    SELECT segment, count(*) AS customers,
+           round_even(CAST(sum(CAST(monetary AS DECIMAL(28,2))) AS DOUBLE), 0) AS total_revenue,
+           round_even(avg(monetary), 2) AS avg_revenue,
+           round_even(avg(recency), 0) AS avg_recency,
+           round_even(avg(frequency), 2) AS avg_frequency
+    FROM rfm_segmentation GROUP BY segment)
+"""
+)
+
+RFM_HEATMAP_SQL = _over_segments(
+    """
+SELECT r_score, f_score, count(*) AS customers, avg(monetary) AS avg_monetary
+FROM rfm_segmentation GROUP BY r_score, f_score
+"""
+)
+
+SEGMENT_COMPARISON_SQL = _over_segments(
+    """
+SELECT segment, count(*) AS customers,
+       round_even(avg(recency), 1) AS avg_recency,
+       round_even(avg(frequency), 2) AS avg_frequency,
+       round_even(avg(monetary), 2) AS avg_monetary,
+       round_even(CAST(sum(CAST(monetary AS DECIMAL(28,2))) AS DOUBLE), 0) AS total_revenue
+FROM rfm_segmentation WHERE segment IN ('Champions', 'Lost') GROUP BY segment
+"""
+)
+
+RFM_SUMMARY_SQL = _over_segments(
+    """
+SELECT count(*) AS customers,
+       (SELECT segment FROM rfm_segmentation GROUP BY segment
+        ORDER BY count(*) DESC, segment LIMIT 1) AS largest_segment,
+       (SELECT count(*) FROM rfm_segmentation GROUP BY segment
+        ORDER BY count(*) DESC, segment LIMIT 1) AS largest_segment_size,
+       count(*) FILTER (WHERE segment = 'Champions') AS champions,
+       round_even(avg(monetary) FILTER (WHERE segment = 'Champions'), 2) AS champions_avg_spent,
+       round_even(avg(frequency) FILTER (WHERE segment = 'Champions'), 2) AS champions_avg_orders,
+       count(*) FILTER (WHERE segment = 'Lost') AS lost,
+       round_even(avg(monetary) FILTER (WHERE segment = 'Lost'), 2) AS lost_avg_spent
+FROM rfm_segmentation
+"""
+)
+
+SEGMENT_TABLE_SQL = _over_segments(
+    """
+SELECT segment, count(*) AS customers,
+       round_even(CAST(sum(CAST(monetary AS DECIMAL(28,2))) AS DOUBLE), 0) AS total_revenue,
+       round_even(avg(monetary), 2) AS avg_revenue,
+       round_even(avg(frequency), 2) AS avg_orders
+FROM rfm_segmentation GROUP BY segment
+"""
+)
+
+AT_RISK_PROFILE_SQL = _over_segments(
+    """
+SELECT count(*) AS customers,
+       round_even(avg(recency), 0) AS avg_days_inactive,
+       round_even(avg(monetary), 2) AS avg_spent,
+       round_even(CAST(coalesce(sum(CAST(monetary AS DECIMAL(28,2))), 0) AS DOUBLE), 0) AS total_revenue
+FROM rfm_segmentation WHERE segment = 'At Risk'
+"""
+)
+
+CHAMPIONS_PROFILE_SQL = _over_segments(
+    """
+SELECT count(*) AS customers,
+       round_even(avg(frequency), 2) AS avg_orders,
+       round_even(avg(monetary), 2) AS avg_spent,
+       round_even(avg(recency), 0) AS avg_recency,
+       round_even(CAST(coalesce(sum(CAST(monetary AS DECIMAL(28,2))), 0) AS DOUBLE), 0) AS total_revenue
+FROM rfm_segmentation WHERE segment = 'Champions'
+"""
+)
+
+CLV_FIXED_SPAN_SQL = _over_segments(
+    """
+SELECT segment, count(*) AS customers,
+       round_even(avg((monetary / frequency) * (frequency / 1.95)
+                      * CASE WHEN frequency = 1 THEN 0.5 ELSE 1.95 END), 2) AS avg_clv
+FROM rfm_segmentation GROUP BY segment
+"""
+)
