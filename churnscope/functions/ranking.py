@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +33,7 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "_ran
     spark = df.sparkSession
     checkpoint_dir(spark)
     ordered = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stable = ordered.checkpoint(eager=True)
-    finally:
-        ordered.unpersist()
+    stable = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = stable.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded frame, safe to order in one task and broadcast.
@@ -80,6 +75,69 @@ def exact_ntile(df: DataFrame, tiles: int, order_by: Sequence[Column], out_col:
     )
 
 
+def exact_ntiles(
+    df: DataFrame,
+    tiles: int,
+    scores: Sequence[tuple[str, str, bool]],
+    key_col: str,
+) -> DataFrame:
+    """Several ``ntile`` scores from one distributed sort.
+
+    ``scores`` lists ``(out_col, value_col, descending)``; each score orders
+    rows by its value (NULL last) and then by ``key_col`` ascending (NULL
+    last), which must identify a row. The rows are copied once per score,
+    tagged with the score, and all copies are ranked in a single sort and a
+    single checkpoint; a group-by on ``key_col`` folds the tiles back into one
+    row. That is one shuffle of the copies instead of one sort, checkpoint and
+    count per score. The first copy carries the row's columns, so the result
+    is read from the checkpoint alone and the input is not computed again.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    copies = []
+    for i, (_, value_col, descending) in enumerate(scores):
+        v = F.col(value_col).cast("double")
+        # Negating turns a descending order into an ascending one; adding 0.0
+        # turns -0.0 back into 0.0 so equal values stay equal.
+        v = (-v + F.lit(0.0)) if descending else v
+        payload = row if i == 0 else F.lit(None).cast(row_type(df))
+        copies.append(
+            df.select(
+                F.lit(i).alias("_score"),
+                v.alias("_value"),
+                F.col(key_col).alias("_key"),
+                payload.alias("_row"),
+            )
+        )
+    tagged = copies[0]
+    for c in copies[1:]:
+        tagged = tagged.unionByName(c)
+    order = [F.col("_score").asc(), F.col("_value").asc_nulls_last(), F.col("_key").asc_nulls_last()]
+    ranked = global_rank(tagged, order, "_r")
+    per_score = ranked.groupBy("_score").agg(
+        F.min("_r").alias("_start"), F.count(F.lit(1)).alias("_total")
+    )
+    # One row per score: bounded, broadcast.
+    local = ranked.join(F.broadcast(per_score), "_score").select(
+        "_score",
+        "_key",
+        "_row",
+        tile_of_rank(F.col("_r") - F.col("_start") + 1, F.col("_total"), tiles).alias("_tile"),
+    )
+    folded = local.groupBy("_key").agg(
+        F.any_value("_row", ignoreNulls=True).alias("_row"),
+        *[
+            F.max(F.when(F.col("_score") == i, F.col("_tile"))).alias(out_col)
+            for i, (out_col, _, _) in enumerate(scores)
+        ],
+    )
+    return folded.select("_row.*", *[out for out, _, _ in scores])
+
+
+def row_type(df: DataFrame) -> str:
+    """The DDL type of a struct holding all of ``df``'s columns."""
+    return df.select(F.struct(*[F.col(c) for c in df.columns]).alias("r")).schema["r"].dataType.simpleString()
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import money, round_half_even, safe_div
-from churnscope.functions.ranking import exact_ntile
+from churnscope.functions.ranking import exact_ntiles
 from churnscope.functions.stats import count_share, six_number_summary
 from churnscope.functions.sqltext import with_views
 from churnscope.operators.customers import CUSTOMER_CHURN_TABLE_SQL, PERSON, customer_churn_table
@@ -69,10 +69,12 @@ def segment_of(r: F.Column, f: F.Column, m: F.Column, rules=SEGMENT_RULES) -> F.
 
 def rfm_scores(base: DataFrame, tiles: int = TILES) -> DataFrame:
     """Add r, f and m tile scores and their sum to an ``rfm_base`` table."""
-    pid = F.col(PERSON).asc_nulls_last()
-    scored = exact_ntile(base, tiles, [F.col("recency").desc_nulls_last(), pid], "r_score")
-    scored = exact_ntile(scored, tiles, [F.col("frequency").asc_nulls_last(), pid], "f_score")
-    scored = exact_ntile(scored, tiles, [F.col("monetary").asc_nulls_last(), pid], "m_score")
+    scored = exact_ntiles(
+        base,
+        tiles,
+        [("r_score", "recency", True), ("f_score", "frequency", False), ("m_score", "monetary", False)],
+        PERSON,
+    )
     return scored.withColumn(
         "rfm_score", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
     )

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -80,14 +82,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_base_dir(spark: SparkSession) -> str:
+    """The shared storage folder the session names for checkpoints.
+
+    This is the configured ``spark.checkpoint.dir`` itself, not the per-run
+    subfolder Spark creates inside it, so written tables keep their place
+    from one run to the next.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return (configured or checkpoint_dir(spark)).rstrip("/")
+
+
 def shared_work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint storage for written tables.
 
     ``parts`` name the folder, so calling again with the same parts gives
     the same folder (a rerun replaces what it wrote before).
     """
-    base = checkpoint_dir(spark).rstrip("/")
-    return "/".join([base, "churnscope-work", *parts])
+    checkpoint_dir(spark)
+    return "/".join([shared_base_dir(spark), "churnscope-work", *parts])
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:

@@ -54,8 +54,17 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return conform(read_raw(spark, table_path(data_dir, name, fmt), fmt), name)
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Parquet columns are matched by name, so giving the reader the declared
+    schema binds columns by name without inferring anything from the files
+    (no footer pass at planning time); missing columns read as NULL and
+    extra ones are never read. CSV is read as text and cast by name.
+    """
+    path = table_path(data_dir, name, fmt)
+    if fmt == "parquet":
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return conform(read_raw(spark, path, fmt), name)
 
 
 def read_tables(
