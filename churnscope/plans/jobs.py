@@ -1,6 +1,12 @@
 """Ready-to-run jobs: each reads the raw tables under ``data_dir`` and returns
 one result DataFrame with default parameters.
 
+Jobs whose result is a table others read (the order fact, customer,
+segment, CLV and cohort tables and the dashboard KPIs) also write it under
+``<spark.checkpoint.dir>/churnscope-work/tables/<name>``, replacing the
+previous run's, and return it as stored; the ``*_of`` builders give the
+same results without writing.
+
 These are what a scheduler or notebook calls; the operators they compose
 live in ``churnscope.operators`` and take DataFrames, so they can also run
 on tables from anywhere else.
@@ -23,9 +29,17 @@ from churnscope.operators import (
     profile,
     rfm,
 )
+from churnscope.plans.report import store
+from churnscope.session import shared_work_dir
 from churnscope.sources.tables import read_fact_inputs, read_table, read_tables
 
 
+def written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write a job's table to its folder under the shared storage (replacing the
+    previous run's) and return the table as stored."""
+    return store(df, shared_work_dir(spark, "tables"), name, partition_by)
+
+
 # ---------------------------------------------------------------- shared steps
 
 
@@ -89,7 +103,8 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_fact_of(spark, data_dir)
+    """The order fact, written partitioned by purchase year."""
+    return written(spark, order_fact_of(spark, data_dir), "order_fact", "order_year")
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +182,8 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 
 
 def customer_churn_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers_of(spark, data_dir)
+    """The customer table, written."""
+    return written(spark, customers_of(spark, data_dir), "customer_churn_table")
 
 
 def customer_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +263,8 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention_of(spark, data_dir)
+    """The cohort table, written."""
+    return written(spark, retention_of(spark, data_dir), "cohort_retention")
 
 
 def month1_retention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +289,8 @@ def retention_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments_of(spark, data_dir)
+    """The segment table, written."""
+    return written(spark, segments_of(spark, data_dir), "rfm_segmentation")
 
 
 def rfm_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +325,8 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv_of(spark, data_dir)
+    """The CLV table, written."""
+    return written(spark, clv_of(spark, data_dir), "customer_clv")
 
 
 def clv_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,8 +423,10 @@ def segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One KPI row per year choice, written for the dashboard to read."""
     f = order_fact_of(spark, data_dir)
-    return dashboard.dashboard_refresh(f, customers.customer_churn_table(f))
+    kpis = dashboard.dashboard_refresh(f, customers.customer_churn_table(f))
+    return written(spark, kpis, "dashboard_refresh")
 
 
 # ---------------------------------------------------------------- models

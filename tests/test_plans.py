@@ -28,14 +28,14 @@ def data_dir():
 
 
 def test_order_fact_pushes_status_filter_and_prunes_columns(spark, data_dir):
-    text = plan_text(jobs.order_fact(spark, data_dir))
+    text = plan_text(jobs.order_fact_of(spark, data_dir))
     assert "EqualTo(order_status,delivered)" in text
     assert "ReadSchema: struct<order_id:string,price:decimal(12,2),freight_value:decimal(12,2)>" in text
     assert "review_comment_message" not in text
 
 
 def test_customer_table_drops_unused_joins(spark, data_dir):
-    text = plan_text(jobs.customer_churn_table(spark, data_dir))
+    text = plan_text(jobs.customers_of(spark, data_dir))
     # The payment type is not used by the customer table, so payments are never read.
     assert "order_payments" not in text
 
@@ -43,15 +43,15 @@ def test_customer_table_drops_unused_joins(spark, data_dir):
 @pytest.mark.parametrize(
     "name",
     [
-        "order_fact",
-        "customer_churn_table",
-        "cohort_retention",
+        "order_fact_of",
+        "customers_of",
+        "retention_of",
         "monthly_churn_snapshots",
         "days_to_second_order",
         "dashboard_refresh",
         "category_revenue",
         "orphan_key_report",
-        "rfm_segmentation",
+        "segments_of",
         "clv_by_segment",
     ],
 )
@@ -61,5 +61,5 @@ def test_no_python_in_plans(spark, data_dir, name):
 
 
 def test_rfm_tiles_do_not_use_a_whole_table_window(spark, data_dir):
-    text = plan_text(jobs.rfm_segmentation(spark, data_dir))
+    text = plan_text(jobs.segments_of(spark, data_dir))
     assert "ntile" not in text.lower()
