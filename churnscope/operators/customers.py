@@ -222,8 +222,7 @@ def loyalty_uplift(customers: DataFrame, target_rate: float = 0.08) -> DataFrame
 
 # Reference SQL (DuckDB, raw tables as views) stating what the queries return.
 
-CUSTOMER_CHURN_TABLE_SQL = with_views(
-    """
+_CUSTOMER_TABLE_BODY = """
 SELECT customer_unique_id, total_orders, total_spent, avg_order_value, first_order,
        last_order, avg_review, customer_type, days_since_last_order,
        CAST(CASE WHEN days_since_last_order > 180 THEN 1 ELSE 0 END AS INTEGER) AS churned,
@@ -245,9 +244,15 @@ FROM (
            coalesce(bool_or(is_late), false) AS was_late
     FROM order_fact GROUP BY customer_unique_id
 )
-""",
-    order_fact=ORDER_FACT_SQL,
-)
+"""
+
+
+def customer_table_sql(order_fact_sql: str) -> str:
+    """Reference SQL of the customer table over a given order-fact SQL."""
+    return with_views(_CUSTOMER_TABLE_BODY, order_fact=order_fact_sql)
+
+
+CUSTOMER_CHURN_TABLE_SQL = customer_table_sql(ORDER_FACT_SQL)
 
 CUSTOMER_TYPE_SHARE_SQL = with_views(
     """

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from churnscope.functions.exprs import count_distinct_with_null, days_between, pct
 from churnscope.functions.stats import count_share
-from churnscope.sources.schemas import RAW_TABLES
+from churnscope.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 # Key columns whose distinct counts the report prints, in report order.
 CARDINALITY_KEYS = (
@@ -290,3 +290,31 @@ DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
         ("category_names", "product_category_name"),
     )
 )
+
+MISSING_VALUE_PROFILE_SQL = (
+    "SELECT * FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+        f"count(*) FILTER (WHERE {f.name} IS NULL) AS missing_count, "
+        f"round_even(count(*) FILTER (WHERE {f.name} IS NULL) * 100.0 / count(*), 2) AS missing_pct "
+        f"FROM {t}"
+        for t in RAW_TABLES
+        for f in RAW_SCHEMAS[t].fields
+    )
+    + "\n) WHERE missing_count > 0"
+)
+
+
+def _glimpse_sql(t: str, k: int = 5) -> str:
+    fields = RAW_SCHEMAS[t].fields
+    order = ", ".join(f"{f.name} ASC NULLS LAST" for f in fields)
+    top = f"(SELECT *, row_number() OVER (ORDER BY {order}) AS _i FROM {t}) WHERE _i <= {k}"
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {pos} AS column_position, "
+        f"'{f.dataType.simpleString()}' AS data_type, (SELECT count(*) FROM {t}) AS n_rows, "
+        f"(SELECT list(CAST({f.name} AS VARCHAR) ORDER BY _i) FROM {top}) AS first_values"
+        for pos, f in enumerate(fields, start=1)
+    )
+
+
+TABLE_GLIMPSE_SQL = "\nUNION ALL\n".join(_glimpse_sql(t) for t in RAW_TABLES)

@@ -18,7 +18,13 @@ from churnscope.functions.exprs import money, round_half_even, safe_div
 from churnscope.functions.ranking import exact_ntiles
 from churnscope.functions.stats import count_share, six_number_summary
 from churnscope.functions.sqltext import with_views
-from churnscope.operators.customers import CUSTOMER_CHURN_TABLE_SQL, PERSON, customer_churn_table
+from churnscope.operators.customers import (
+    CUSTOMER_CHURN_TABLE_SQL,
+    PERSON,
+    customer_churn_table,
+    customer_table_sql,
+)
+from churnscope.operators.fact import ORDER_FACT_SQL
 
 TILES = 5
 
@@ -198,8 +204,7 @@ def segment_migration(
 
 # Reference SQL (DuckDB, raw tables as views) stating what the queries return.
 
-RFM_SEGMENTATION_SQL = with_views(
-    """
+_RFM_BODY = """
 SELECT customer_unique_id, recency, frequency, monetary, r_score, f_score, m_score,
        CAST(r_score + f_score + m_score AS INTEGER) AS rfm_score,
        CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
@@ -220,9 +225,15 @@ FROM (
            CAST(ntile(5) OVER (ORDER BY total_spent, customer_unique_id ASC NULLS LAST)
                 AS INTEGER) AS m_score
     FROM customer_churn_table)
-""",
-    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
-)
+"""
+
+
+def rfm_segmentation_sql(customer_sql: str) -> str:
+    """Reference SQL of the segment table over a given customer-table SQL."""
+    return with_views(_RFM_BODY, customer_churn_table=customer_sql)
+
+
+RFM_SEGMENTATION_SQL = rfm_segmentation_sql(CUSTOMER_CHURN_TABLE_SQL)
 
 
 def _over_segments(body: str) -> str:
@@ -336,3 +347,19 @@ SELECT segment, count(*) AS customers,
 FROM rfm_segmentation GROUP BY segment
 """
 )
+
+SEGMENT_MIGRATION_SQL = with_views(
+    """
+SELECT b.segment AS segment_before, a.segment AS segment_after, count(*) AS persons
+FROM seg_after a
+LEFT JOIN seg_before b ON b.customer_unique_id IS NOT DISTINCT FROM a.customer_unique_id
+GROUP BY 1, 2
+""",
+    seg_after=RFM_SEGMENTATION_SQL,
+    seg_before=rfm_segmentation_sql(
+        customer_table_sql(
+            ORDER_FACT_SQL.rstrip()
+            + "\n  AND o.order_purchase_timestamp < TIMESTAMP '2018-01-01 00:00:00'"
+        )
+    ),
+)

@@ -110,3 +110,22 @@ def ingest_raw_tables(
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest into this job's folder under the session's shared storage."""
     return ingest_raw_tables(spark, data_dir, shared_work_dir(spark, "raw_ingest"))
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the load check returns.
+
+
+def _quarantine_condition(name: str) -> str:
+    conds = [f"{key} IS NULL" for key in KEY_COLUMNS[name]]
+    if name == "order_reviews":
+        conds.append("review_score IS NULL OR review_score NOT BETWEEN 1 AND 5")
+    return " OR ".join(conds)
+
+
+RAW_INGEST_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE NOT coalesce({_quarantine_condition(name)}, false)) AS rows_loaded,
+       count(*) FILTER (WHERE coalesce({_quarantine_condition(name)}, false)) AS rows_quarantined
+FROM {name}"""
+    for name in RAW_TABLES
+)

@@ -185,3 +185,21 @@ def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A published table as a BI tool reads it."""
     return spark.read.parquet(_path(out_dir, name))
 
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what publishing returns.
+
+PUBLISH_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS n_rows"
+    for name, sql in (
+        ("order_fact", fact.ORDER_FACT_SQL),
+        ("customer_churn_table", customers.CUSTOMER_CHURN_TABLE_SQL),
+        ("rfm_segmentation", rfm.RFM_SEGMENTATION_SQL),
+        ("customer_clv", clv.CUSTOMER_CLV_SQL),
+        ("cohort_retention", cohorts.COHORT_RETENTION_SQL),
+        ("segment_revenue", rfm.SEGMENT_REVENUE_SQL),
+        ("clv_by_segment", clv.CLV_BY_SEGMENT_SQL),
+        ("revenue_at_risk", clv.REVENUE_AT_RISK_SQL),
+        ("dashboard_refresh", dashboard.DASHBOARD_REFRESH_SQL),
+    )
+)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import days_between, first_of_month
-from churnscope.operators.customers import CHURN_DAYS, PERSON, churn_flags
+from churnscope.functions.sqltext import with_views
+from churnscope.operators.customers import CHURN_DAYS, CUSTOMER_CHURN_TABLE_SQL, PERSON, churn_flags
 from churnscope.operators.fact import DELIVERED, first_payment, first_review, order_totals
 from churnscope.sources.schemas import RAW_SCHEMAS
 from churnscope.streaming.sinks import BatchLogSink, latest_rows
@@ -164,3 +165,14 @@ def customer_activity_state(spark: SparkSession, state_dir: str, days: int = CHU
         since.alias("days_since_last_order"),
         churned.alias("churned"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the drained streams hold.
+
+STREAM_CUSTOMER_ACTIVITY_SQL = with_views(
+    """
+SELECT customer_unique_id, total_orders, first_order, last_order, days_since_last_order, churned
+FROM customer_churn_table
+""",
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)

@@ -43,3 +43,13 @@ def review_daily_scores_state(spark: SparkSession, state_dir: str) -> DataFrame:
         "reviews",
         (F.col("score_sum") / F.col("scored")).alias("mean_score"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the drained stream holds.
+
+STREAM_REVIEW_DAILY_SCORES_SQL = """
+SELECT CAST(review_creation_date AS DATE) AS review_day, count(*) AS reviews,
+       avg(review_score) AS mean_score
+FROM (SELECT DISTINCT * FROM order_reviews)
+GROUP BY 1
+"""
