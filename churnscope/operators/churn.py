@@ -118,8 +118,9 @@ def monthly_churn_snapshots(fact: DataFrame, days: int = CHURN_DAYS) -> DataFram
 
     Instead of pairing every person with every snapshot, each person is
     counted from the first snapshot after their first purchase (a running
-    sum over the few snapshot rows), and each purchase marks its person
-    active at the at most seven snapshots within ``days`` after it.
+    sum over the few snapshot rows), and each person-month's latest purchase
+    marks the person active at the at most seven snapshots within ``days``
+    after it; distinct (person, snapshot) pairs are then counted.
     """
     ts = F.col("order_purchase_timestamp")
     bounds = fact.agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
@@ -140,18 +141,23 @@ def monthly_churn_snapshots(fact: DataFrame, days: int = CHURN_DAYS) -> DataFram
         .agg(F.count(F.lit(1)).alias("_new"))
     )
     # A purchase at t keeps its person active at snapshots s with t < s <= t + days.
+    # Within a month only the person's latest purchase matters (every snapshot
+    # after the month is later than all of them, and the latest reaches
+    # furthest), so the orders are first reduced to one row per person-month.
     horizon = (days // 28) + 2
+    latest_in_month = fact.groupBy(PERSON, first_of_month(ts).alias("_month")).agg(
+        F.max(ts).alias("_last")
+    )
     active_pairs = (
-        fact.select(PERSON, ts)
-        .select(
+        latest_in_month.select(
             PERSON,
-            ts,
+            "_last",
             F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"),
         )
-        .select(PERSON, ts, F.add_months(first_of_month(ts), F.col("_k")).alias("snapshot_date"))
+        .select(PERSON, "_last", F.add_months(first_of_month("_last"), F.col("_k")).alias("snapshot_date"))
         .where(
             F.col("snapshot_date").cast("timestamp_ntz")
-            <= ts + F.make_interval(days=F.lit(days))
+            <= F.col("_last") + F.make_interval(days=F.lit(days))
         )
         .select(PERSON, "snapshot_date")
         .distinct()

@@ -37,22 +37,33 @@ def read_stream(
 
 
 def order_lookups(
-    buyers: DataFrame, lines: DataFrame, payments: DataFrame, reviews: DataFrame
+    buyers: DataFrame,
+    lines: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    work_dir: str,
 ) -> dict[str, DataFrame]:
-    """Per-order and per-record lookups for the streaming fact, checkpointed once.
+    """Per-order and per-record lookups for the streaming fact, written once.
 
-    A stream-static join re-runs its static side in every micro-batch;
-    materialising the aggregated lookups first means each batch reads them
-    instead of aggregating lines, payments and reviews again.
+    A stream-static join re-runs its static side in every micro-batch.
+    Writing the aggregated lookups as parquet tables under ``work_dir`` first
+    means each batch scans prepared files (which Spark can prune with
+    runtime filters from the batch's keys) instead of aggregating lines,
+    payments and reviews again.
     """
-    return {
-        "buyers": buyers.select(
-            "customer_id", "customer_unique_id", "customer_state", "customer_city"
-        ).checkpoint(eager=True),
-        "totals": order_totals(lines).checkpoint(eager=True),
-        "payment": first_payment(payments).checkpoint(eager=True),
-        "review": first_review(reviews).checkpoint(eager=True),
+    spark = buyers.sparkSession
+    frames = {
+        "buyers": buyers.select("customer_id", "customer_unique_id", "customer_state", "customer_city"),
+        "totals": order_totals(lines),
+        "payment": first_payment(payments),
+        "review": first_review(reviews),
     }
+    stored = {}
+    for name, df in frames.items():
+        path = f"{work_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        stored[name] = spark.read.schema(df.schema).parquet(path)
+    return stored
 
 
 def order_fact_stream(orders: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:

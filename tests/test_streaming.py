@@ -100,6 +100,7 @@ def test_fact_stream_restarts_from_checkpoint_without_loss_or_repeats(spark, sma
         small_tables["order_lines"],
         small_tables["order_payments"],
         small_tables["order_reviews"],
+        str(tmp_path / "lookups"),
     )
 
     def stream():
