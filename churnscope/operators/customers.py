@@ -86,6 +86,19 @@ def churn_flags(days_since: F.Column, days: int = CHURN_DAYS) -> tuple[F.Column,
     return churned, label
 
 
+def churn_labels(rollup: DataFrame, as_of, days: int = CHURN_DAYS) -> DataFrame:
+    """Add days since the last order as of ``as_of`` (a timestamp or a scalar
+    column) and the churn flag and label to a per-person rollup."""
+    as_of_col = as_of if isinstance(as_of, F.Column) else F.lit(as_of).cast("timestamp_ntz")
+    since = days_between(F.col("last_order"), as_of_col)
+    churned, label = churn_flags(F.col("days_since_last_order"), days)
+    return (
+        rollup.withColumn("days_since_last_order", since)
+        .withColumn("churned", churned)
+        .withColumn("churn_label", label)
+    )
+
+
 def customer_churn_table(fact: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """One row per person with lifetime totals, churn label and delivery profile.
 
@@ -94,14 +107,8 @@ def customer_churn_table(fact: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     purchase and it. ``was_late`` is true if any order was late, unknown
     delivery counting as on time.
     """
-    rolled = customer_rollup(fact)
-    since = days_between(F.col("last_order"), latest_purchase(fact))
-    churned, label = churn_flags(F.col("days_since_last_order"), days)
-    return (
-        rolled.withColumn("days_since_last_order", since)
-        .withColumn("churned", churned)
-        .withColumn("churn_label", label)
-        .select(*CUSTOMER_COLUMNS)
+    return churn_labels(customer_rollup(fact), latest_purchase(fact), days).select(
+        *CUSTOMER_COLUMNS
     )
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.exprs import money, pct, round_half_even, safe_div
+from churnscope.functions.exprs import count_distinct_with_null, money, pct, round_half_even, safe_div
 from churnscope.functions.stats import count_share
 from churnscope.operators.churn import review_bucket
 from churnscope.operators.cohorts import (
@@ -62,6 +62,30 @@ def _dimension(df: DataFrame, name: str, value: F.Column, n: str = "n", share: F
     )
 
 
+def overview_kpis(fact: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
+    """One row for a year choice: orders, distinct persons (the NULL-id person
+    once), revenue(0) and mean order value(2)."""
+    sl = year_slice(fact, year)
+    return sl.agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        count_distinct_with_null(PERSON).cast("long").alias("customers"),
+        round_half_even(F.coalesce(F.sum(money("order_value")), F.lit(0)), 0).alias("revenue"),
+        round_half_even(F.avg("order_value"), 2).alias("avg_order_value"),
+    )
+
+
+def churn_kpis(customers: DataFrame, fact: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
+    """One row for a year choice: churn, one-time and repeat rates(1) of the
+    persons active in it, from their lifetime labels."""
+    active = active_customers(customers, fact, year)
+    n = F.count(F.lit(1))
+    return active.agg(
+        pct(F.count_if(F.col("churned") == 1), n, 1).alias("churn_rate_pct"),
+        pct(F.count_if(F.col("customer_type") == "One-Time"), n, 1).alias("one_time_rate_pct"),
+        pct(F.count_if(F.col("customer_type") == "Repeat"), n, 1).alias("repeat_rate_pct"),
+    )
+
+
 def year_order_breakdowns(fact: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
     """Orders of one year by month, top-10 state, payment type, review score and
     delivery status, stacked as ``dimension, value, n, pct``."""
@@ -350,3 +374,27 @@ GROUP BY o.year_filter, o.orders, o.revenue, o.avg_order_value
     order_fact=ORDER_FACT_SQL,
     customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
 )
+
+OVERVIEW_KPIS_SQL = with_views(
+    """
+SELECT count(*) AS orders,
+       count(DISTINCT customer_unique_id)
+         + max(CASE WHEN customer_unique_id IS NULL THEN 1 ELSE 0 END) AS customers,
+       round_even(CAST(coalesce(sum(CAST(order_value AS DECIMAL(28,2))), 0) AS DOUBLE), 0) AS revenue,
+       round_even(avg(order_value), 2) AS avg_order_value
+FROM order_fact WHERE order_year = 2017
+""",
+    order_fact=ORDER_FACT_SQL,
+)
+
+CHURN_KPIS_SQL = with_views(
+    """
+SELECT round_even(count(*) FILTER (WHERE churned = 1) * 100.0 / count(*), 1) AS churn_rate_pct,
+       round_even(count(*) FILTER (WHERE customer_type = 'One-Time') * 100.0 / count(*), 1)
+         AS one_time_rate_pct,
+       round_even(count(*) FILTER (WHERE customer_type = 'Repeat') * 100.0 / count(*), 1)
+         AS repeat_rate_pct
+FROM active_customers
+""",
+    active_customers=ACTIVE_CUSTOMERS_SQL,
+)

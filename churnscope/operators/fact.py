@@ -79,7 +79,10 @@ def first_review(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.min_by("review_score", key).alias("review_score"))
 
 
-def order_fact(
+MASTER_COLUMNS = ORDER_FACT_COLUMNS[:11]
+
+
+def order_master(
     orders: DataFrame,
     buyers: DataFrame,
     lines: DataFrame,
@@ -87,14 +90,8 @@ def order_fact(
     reviews: DataFrame,
     status: str = DELIVERED,
 ) -> DataFrame:
-    """Build the order fact: one row per order with status exactly ``status``.
-
-    Buyer columns come from the buyers row with the same ``customer_id`` (NULL
-    without one). ``order_month`` is the first day of the purchase month,
-    ``delivery_delay`` is delivered minus estimated date in fractional days
-    (negative is early) and ``is_late`` is ``delivery_delay > 0``, NULL when
-    the delay is unknown.
-    """
+    """One row per order with status exactly ``status``, with its buyer, value,
+    item count, first payment type and first review (NULL where unmatched)."""
     kept = delivered_orders(orders, status).select(
         "order_id",
         "customer_id",
@@ -103,7 +100,6 @@ def order_fact(
         "order_estimated_delivery_date",
     )
     people = buyers.select("customer_id", "customer_unique_id", "customer_state", "customer_city")
-    delay = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
     return (
         kept.join(people, "customer_id", "left")
         .join(order_totals(lines), "order_id", "left")
@@ -121,14 +117,42 @@ def order_fact(
             F.col("total_items").cast("long").alias("total_items"),
             "payment_type",
             F.col("review_score").cast("int").alias("review_score"),
-            first_of_month("order_purchase_timestamp").alias("order_month"),
-            F.year("order_purchase_timestamp").cast("int").alias("order_year"),
-            delay.alias("delivery_delay"),
-            (delay > 0).alias("is_late"),
         )
     )
 
 
+def order_features(master: DataFrame) -> DataFrame:
+    """Add the purchase month and year, the delivery delay in fractional days
+    (delivered minus estimated, negative is early) and ``is_late``."""
+    delay = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
+    return master.select(
+        *MASTER_COLUMNS,
+        first_of_month("order_purchase_timestamp").alias("order_month"),
+        F.year("order_purchase_timestamp").cast("int").alias("order_year"),
+        delay.alias("delivery_delay"),
+        (delay > 0).alias("is_late"),
+    )
+
+
+def order_fact(
+    orders: DataFrame,
+    buyers: DataFrame,
+    lines: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    status: str = DELIVERED,
+) -> DataFrame:
+    """Build the order fact: one row per order with status exactly ``status``.
+
+    Buyer columns come from the buyers row with the same ``customer_id`` (NULL
+    without one). ``order_month`` is the first day of the purchase month,
+    ``delivery_delay`` is delivered minus estimated date in fractional days
+    (negative is early) and ``is_late`` is ``delivery_delay > 0``, NULL when
+    the delay is unknown.
+    """
+    return order_features(order_master(orders, buyers, lines, payments, reviews, status))
+
+
 def order_fact_from(tables: dict[str, DataFrame], status: str = DELIVERED) -> DataFrame:
     """``order_fact`` over a name -> DataFrame mapping of the raw tables."""
     return order_fact(

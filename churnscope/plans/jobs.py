@@ -390,6 +390,15 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.active_customers(customers.customer_churn_table(f), f)
 
 
+def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.overview_kpis(order_fact_of(spark, data_dir))
+
+
+def churn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = order_fact_of(spark, data_dir)
+    return dashboard.churn_kpis(customers.customer_churn_table(f), f)
+
+
 def year_order_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.year_order_breakdowns(order_fact_of(spark, data_dir))
 
