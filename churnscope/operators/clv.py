@@ -101,6 +101,15 @@ def clv_by_segment(clv: DataFrame) -> DataFrame:
     )
 
 
+def clv_segment_means(clv: DataFrame) -> DataFrame:
+    """Per segment: persons and mean CLV(2) -- the part of ``clv_by_segment``
+    that uplift and summaries need, without the median's distributed sort."""
+    return clv.groupBy("segment").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        round_half_even(F.avg("clv"), 2).alias("avg_clv"),
+    )
+
+
 def revenue_at_risk(clv: DataFrame, segments: tuple[str, ...] = AT_RISK_SEGMENTS) -> DataFrame:
     """One row over the persons of the listed segments: count, CLV total(0) and
     mean(2), past revenue(0)."""
@@ -120,7 +129,7 @@ def clv_uplift(
 ) -> DataFrame:
     """CLV gained if each source segment reached the target's mean CLV.
 
-    Uses the 2-decimal means of ``clv_by_segment``; each source row is
+    Uses the 2-decimal means of ``clv_by_segment`` (or ``clv_segment_means``); each source row is
     unrounded and a ``Total`` row rounds the sum. All NULL if the target
     segment is empty.
     """

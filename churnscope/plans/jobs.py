@@ -342,7 +342,7 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv.clv_uplift(clv.clv_by_segment(clv_of(spark, data_dir)))
+    return clv.clv_uplift(clv.clv_segment_means(clv_of(spark, data_dir)))
 
 
 def clv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +351,7 @@ def clv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clv_of(spark, data_dir)
-    return clv.clv_summary(c, clv.clv_by_segment(c))
+    return clv.clv_summary(c, clv.clv_segment_means(c))
 
 
 def clv_fixed_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +378,7 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     cust = customers.customer_churn_table(f)
     c = clv.customer_clv(rfm.rfm_segmentation(cust), f)
     return campaigns.key_findings(
-        cust, c, cohorts.cohort_retention(f), clv.clv_uplift(clv.clv_by_segment(c))
+        cust, c, cohorts.cohort_retention(f), clv.clv_uplift(clv.clv_segment_means(c))
     )
 
 
@@ -424,7 +424,7 @@ def year_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     f = order_fact_of(spark, data_dir)
     seg = rfm.rfm_segmentation(customers.customer_churn_table(f))
-    return dashboard.segment_kpis(seg, clv.clv_uplift(clv.clv_by_segment(clv.customer_clv(seg, f))))
+    return dashboard.segment_kpis(seg, clv.clv_uplift(clv.clv_segment_means(clv.customer_clv(seg, f))))
 
 
 def segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
