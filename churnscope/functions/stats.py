@@ -130,8 +130,26 @@ def six_number_summary(
     return basic.crossJoin(q_row).select(n_min, n_q1, n_med, n_mean, n_q3, n_max)
 
 
-def exact_median(df: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Exact median per group (mean of the two middle values for even counts)."""
+def group_median(
+    df: DataFrame,
+    value_col: str,
+    group_cols: Sequence[str] = (),
+    approx_accuracy: int | None = None,
+) -> DataFrame:
+    """Median per group as ``group_cols..., median``.
+
+    Exact by default (the mean of the two middle values for even counts),
+    which costs a distributed sort. With ``approx_accuracy`` it is one pass
+    of ``percentile_approx``: a data value within 1 / accuracy of the
+    median's rank, from sketches merged map-side.
+    """
+    if approx_accuracy is not None:
+        v = F.col(value_col).cast("double")
+        return (
+            df.where(v.isNotNull() & ~F.isnan(v))
+            .groupBy(*group_cols)
+            .agg(F.percentile_approx(v, 0.5, approx_accuracy).alias("median"))
+        )
     return exact_quantiles(df, value_col, [0.5], group_cols).drop("p").withColumnRenamed(
         "value", "median"
     )

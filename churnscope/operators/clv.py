@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import days_between, money, round_half_even, safe_div
 from churnscope.functions.ranking import exact_quantiles
-from churnscope.functions.stats import exact_median, histogram, six_number_summary
+from churnscope.functions.stats import group_median, histogram, six_number_summary
 from churnscope.functions.sqltext import with_views
 from churnscope.operators.customers import PERSON
 from churnscope.operators.fact import ORDER_FACT_SQL
@@ -82,15 +82,19 @@ def clv_distribution_summary(clv: DataFrame) -> DataFrame:
     return persons.crossJoin(summary)
 
 
-def clv_by_segment(clv: DataFrame) -> DataFrame:
-    """Per segment: persons, mean(2), exact median(2) and total(0) CLV, mean spend(2)."""
+def clv_by_segment(clv: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
+    """Per segment: persons, mean(2), median(2) and total(0) CLV, mean spend(2).
+
+    The median is exact unless ``approx_accuracy`` asks for the one-pass
+    estimate (see ``functions.stats.group_median``).
+    """
     per = clv.groupBy("segment").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
         round_half_even(F.avg("clv"), 2).alias("avg_clv"),
         round_half_even(F.coalesce(F.sum("clv"), F.lit(0.0)), 0).alias("total_clv"),
         round_half_even(F.avg("monetary"), 2).alias("avg_monetary"),
     )
-    medians = exact_median(clv, "clv", ["segment"])
+    medians = group_median(clv, "clv", ["segment"], approx_accuracy)
     return per.join(medians, "segment", "left").select(
         "segment",
         "customers",
@@ -161,14 +165,19 @@ def clv_histogram(clv: DataFrame, q: float = 0.95, bins: int = 40) -> DataFrame:
     )
 
 
-def clv_summary(clv: DataFrame, by_segment: DataFrame) -> DataFrame:
+def clv_summary(
+    clv: DataFrame, by_segment: DataFrame, approx_accuracy: int | None = None
+) -> DataFrame:
     """One row: mean(2), median(2) and total(0) CLV, Champions and Lost means and
-    their ratio(1) from the rounded means."""
+    their ratio(1) from the rounded means. The median is exact unless
+    ``approx_accuracy`` is given."""
     overall = clv.agg(
         round_half_even(F.avg("clv"), 2).alias("avg_clv"),
         round_half_even(F.sum("clv"), 0).alias("total_clv"),
     )
-    med = exact_median(clv, "clv").select(round_half_even(F.max("median"), 2).alias("median_clv"))
+    med = group_median(clv, "clv", approx_accuracy=approx_accuracy).select(
+        round_half_even(F.max("median"), 2).alias("median_clv")
+    )
     seg = by_segment.agg(
         F.max(F.when(F.col("segment") == "Champions", F.col("avg_clv"))).alias("champions_avg_clv"),
         F.max(F.when(F.col("segment") == "Lost", F.col("avg_clv"))).alias("lost_avg_clv"),

@@ -22,7 +22,7 @@ from churnscope.functions.exprs import (
     safe_div,
 )
 from churnscope.functions.sqltext import with_views
-from churnscope.functions.stats import count_share, exact_median, histogram
+from churnscope.functions.stats import count_share, group_median, histogram
 from churnscope.operators.fact import ORDER_FACT_SQL
 
 CHURN_DAYS = 180
@@ -154,7 +154,7 @@ def second_order_stats(gaps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.avg("days_to_second").alias("_mean"),
     )
-    med = exact_median(gaps, "days_to_second").agg(F.max("median").alias("_median"))
+    med = group_median(gaps, "days_to_second").agg(F.max("median").alias("_median"))
     return basic.crossJoin(med).select(
         "customers",
         round_half_even("_mean", 1).alias("mean_days"),
@@ -166,7 +166,7 @@ def second_order_histogram(gaps: DataFrame, max_days: float = 365, bins: int = 3
     """Histogram of gaps up to ``max_days``, with the uncapped median on every row."""
     capped = gaps.where(F.col("days_to_second") <= F.lit(max_days))
     hist = histogram(capped, "days_to_second", bins)
-    median = exact_median(gaps, "days_to_second").select("median").scalar()
+    median = group_median(gaps, "days_to_second").select("median").scalar()
     return hist.withColumn("median_days", median)
 
 

@@ -77,3 +77,16 @@ def test_propensity_model_beats_chance_on_held_out_persons(built):
     probs = [r.churn_probability for r in scores.collect()]
     assert len(probs) == built["customers"].count()
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_approximate_segment_medians_are_close_in_rank(built):
+    per = {}
+    for r in built["clv"].where(F.col("clv").isNotNull()).collect():
+        per.setdefault(r.segment, []).append(r.clv)
+    approx = clv.clv_by_segment(built["clv"], approx_accuracy=10_000).collect()
+    for row in approx:
+        vals = sorted(per[row.segment])
+        # The rounded estimate lies within the values around the median's rank.
+        lo = vals[max(0, int(0.49 * len(vals)) - 1)]
+        hi = vals[min(len(vals) - 1, int(0.51 * len(vals)) + 1)]
+        assert round(lo, 2) - 0.01 <= row.median_clv <= round(hi, 2) + 0.01, row
