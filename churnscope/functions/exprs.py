@@ -47,12 +47,6 @@ def money_sum(c: str | Column) -> Column:
     return F.coalesce(F.sum(money(c)), F.lit(0).cast(MONEY_SUM_TYPE))
 
 
-def strict_sum(c: str | Column) -> Column:
-    """Sum that is NULL when any input is NULL (or there are no inputs)."""
-    c = col_(c)
-    return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
-
-
 def count_distinct_with_null(c: str | Column) -> Column:
     """Distinct values, where NULL, if present, counts as one more value."""
     c = col_(c)

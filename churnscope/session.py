@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -108,12 +107,3 @@ def shared_work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint storage."""
     return shared_work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None if it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -8,7 +8,7 @@ quotes, ``NA`` for missing) are read as text and cast by name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,11 +80,3 @@ def read_tables(
 def read_fact_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The five tables the order fact is built from."""
     return read_tables(spark, data_dir, FACT_INPUTS, fmt)
-
-
-def require(tables: Mapping[str, DataFrame], *names: str) -> list[DataFrame]:
-    """Pick tables by name, with a clear error when one is missing."""
-    missing = [n for n in names if n not in tables]
-    if missing:
-        raise KeyError(f"missing input tables: {', '.join(missing)}")
-    return [tables[n] for n in names]
