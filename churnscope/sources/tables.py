@@ -45,6 +45,8 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
             .option("multiLine", True)
             .option("escape", '"')
             .option("nullValue", "NA")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("inferSchema", False)
             .csv(path)
         )

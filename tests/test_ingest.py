@@ -83,3 +83,29 @@ def test_missing_parquet_column_reads_as_null(spark, tmp_path):
     )
     row = read_table(spark, str(folder), "sellers").collect()[0]
     assert row.seller_id == "s1" and row.seller_zip_code_prefix == 123 and row.seller_state is None
+
+
+def test_order_fact_from_csv_exports_equals_parquet(spark, tmp_path):
+    from churnscope.operators.fact import order_fact_from
+    from churnscope.sources.schemas import FACT_INPUTS
+    from churnscope.sources.tables import read_fact_inputs
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    data_dir = os.path.join(data_root(), "odd")
+    csv_dir = tmp_path / "csv"
+    for name in FACT_INPUTS:
+        df = read_table(spark, data_dir, name)
+        # Columns reversed: the reader must bind them by name.
+        (
+            df.select(*reversed(df.columns))
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("nullValue", "NA")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .csv(str(csv_dir / f"{name}.csv"))
+        )
+    cols, got = rows_of_spark(order_fact_from(read_fact_inputs(spark, str(csv_dir), fmt="csv")))
+    _, want = rows_of_spark(order_fact_from(read_fact_inputs(spark, data_dir)).select(*cols))
+    assert_same_rows(cols, got, want)
