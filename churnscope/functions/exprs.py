@@ -28,8 +28,19 @@ def round_half_even(c: str | Column, digits: int = 0) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in whole microseconds (NULL if either is NULL)."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end))
+    """``end - start`` in whole microseconds (NULL if either is NULL).
+
+    Zone-less timestamps are subtracted as wall-clock values, giving a
+    day-time interval whose fields are summed; no session time zone is
+    involved, so a daylight-saving change never adds or drops an hour.
+    """
+    iv = col_(end) - col_(start)
+    return (
+        F.extract(F.lit("DAY"), iv).cast("long") * F.lit(86_400_000_000)
+        + F.extract(F.lit("HOUR"), iv).cast("long") * F.lit(3_600_000_000)
+        + F.extract(F.lit("MINUTE"), iv).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("long")
+    )
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
@@ -63,6 +74,19 @@ def pct(n: Column, total: Column, digits: int) -> Column:
     return round_half_even(safe_div(n, total) * F.lit(100.0), digits)
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime``, ``date`` or text.
+
+    Built from text so that neither the Python process's nor the session's
+    time zone shifts it.
+    """
+    if hasattr(value, "isoformat"):
+        text = value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def first_of_month(ts: str | Column) -> Column:
     """The first day of the timestamp's month, as a date."""
     return F.trunc(col_(ts).cast("date"), "month")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.exprs import money, round_half_even, safe_div
+from churnscope.functions.exprs import money, ntz_literal, round_half_even, safe_div
 from churnscope.functions.ranking import exact_ntiles
 from churnscope.functions.stats import count_share, six_number_summary
 from churnscope.functions.sqltext import with_views
@@ -187,7 +187,7 @@ def segment_migration(
     before ``cutoff``, with its own reference date and tiles. Persons without
     an earlier order have a NULL ``segment_before``.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     before_fact = fact.where(F.col("order_purchase_timestamp") < cut)
     before = rfm_segmentation(customer_churn_table(before_fact)).select(
         F.col(PERSON).alias("_p"), F.col("segment").alias("segment_before")

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from churnscope.functions.exprs import ntz_literal
 from churnscope.operators.fact import order_fact_from
 from churnscope.plans.upsert import compact, current_fact, merge_batch
 from churnscope.sources.tables import read_fact_inputs
@@ -25,7 +26,9 @@ def test_late_delivery_replay_and_removal(spark, tmp_path):
     t = fixture_tables(spark)
     orders = t["shop_orders"]
     store = str(tmp_path / "store")
-    late = F.coalesce(F.col("order_delivered_customer_date") >= F.lit(dt.datetime(2018, 3, 1)), F.lit(False))
+    late = F.coalesce(
+        F.col("order_delivered_customer_date") >= ntz_literal(dt.datetime(2018, 3, 1)), F.lit(False)
+    )
     first = orders.withColumn(
         "order_status", F.when(late, F.lit("shipped")).otherwise(F.col("order_status"))
     ).withColumn(
