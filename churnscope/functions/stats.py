@@ -68,9 +68,10 @@ def histogram(
     vals = values.select(
         v.alias("_x"), *([F.col(group_col)] if group_col else [])
     ).where(F.col("_x").isNotNull())
-    bounds = vals.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    # One scalar subquery holds both bounds, so the values are scanned once for them.
+    bounds = vals.select(F.struct(F.min("_x").alias("lo"), F.max("_x").alias("hi"))).scalar()
+    lo = bounds.getField("lo")
+    hi = bounds.getField("hi")
     n_bins = F.when(hi == lo, F.lit(1)).otherwise(F.lit(bins))
     width = F.when(hi == lo, F.lit(0.0)).otherwise((hi - lo) / F.lit(bins - 1))
     bin_of = F.when(hi == lo, F.lit(0)).otherwise(
@@ -112,22 +113,18 @@ def six_number_summary(
         F.min(v).alias(n_min), F.avg(v).alias(n_mean), F.max(v).alias(n_max)
     )
     if small_domain:
-        qs = df.agg(F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"))
-        return basic.crossJoin(qs).select(
-            n_min,
-            F.col("_q")[0].alias(n_q1),
-            F.col("_q")[1].alias(n_med),
-            n_mean,
-            F.col("_q")[2].alias(n_q3),
-            n_max,
-        )
-    q = exact_quantiles(df, value_col, [0.25, 0.5, 0.75])
-    q_row = q.agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias(n_q1),
-        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias(n_med),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias(n_q3),
+        qs = df.select(F.percentile(v, [0.25, 0.5, 0.75])).scalar()
+        q1, med, q3 = qs[0], qs[1], qs[2]
+    else:
+        q = exact_quantiles(df, value_col, [0.25, 0.5, 0.75])
+
+        def at(p: float) -> Column:
+            return q.select(F.max(F.when(F.col("p") == p, F.col("value")))).scalar()
+
+        q1, med, q3 = at(0.25), at(0.5), at(0.75)
+    return basic.select(
+        n_min, q1.alias(n_q1), med.alias(n_med), n_mean, q3.alias(n_q3), n_max
     )
-    return basic.crossJoin(q_row).select(n_min, n_q1, n_med, n_mean, n_q3, n_max)
 
 
 def group_median(

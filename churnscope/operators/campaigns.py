@@ -69,9 +69,9 @@ def key_findings(
         round_half_even(F.avg(F.when(rep, F.col("total_spent"))), 2).alias("repeat_avg_spent"),
         round_half_even(F.avg(F.when(one, F.col("total_spent"))), 2).alias("one_time_avg_spent"),
     )
-    month1 = retention.where(F.col("month_number") == 1).agg(
-        round_half_even(F.avg("retention_pct"), 2).alias("month1_retention_pct")
-    )
+    month1 = retention.where(F.col("month_number") == 1).select(
+        round_half_even(F.avg("retention_pct"), 2)
+    ).scalar()
     seg = clv.agg(
         round_half_even(F.avg(F.when(F.col("segment") == "Champions", F.col("clv"))), 2).alias("_ch"),
         round_half_even(F.avg(F.when(F.col("segment") == "Lost", F.col("clv"))), 2).alias("_lost"),
@@ -85,10 +85,15 @@ def key_findings(
         round_half_even(safe_div(F.col("_ch"), F.col("_lost")), 1).alias("champions_lost_clv_ratio"),
         "revenue_at_risk",
     )
-    total_uplift = uplift.where(F.col("segment") == "Total").agg(
-        F.max("uplift").alias("clv_uplift_potential")
+    total_uplift = uplift.where(F.col("segment") == "Total").select(F.max("uplift")).scalar()
+    ch_lost = seg.select(F.struct(*seg.columns)).scalar()
+    wide = people.select(
+        "*",
+        month1.alias("month1_retention_pct"),
+        ch_lost.getField("champions_lost_clv_ratio").alias("champions_lost_clv_ratio"),
+        ch_lost.getField("revenue_at_risk").alias("revenue_at_risk"),
+        total_uplift.alias("clv_uplift_potential"),
     )
-    wide = people.crossJoin(month1).crossJoin(seg).crossJoin(total_uplift)
     return wide.select(*[F.col(c).cast("double").alias(c) for c in FINDINGS]).unpivot(
         [], list(FINDINGS), "finding", "value"
     )

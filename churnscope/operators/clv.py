@@ -78,8 +78,8 @@ def clv_distribution_summary(clv: DataFrame) -> DataFrame:
     summary = six_number_summary(
         clv, "clv", ("min_clv", "q1", "median_clv", "mean_clv", "q3", "max_clv")
     )
-    persons = clv.agg(F.count(F.lit(1)).cast("long").alias("persons"))
-    return persons.crossJoin(summary)
+    persons = clv.select(F.count(F.lit(1)).cast("long")).scalar()
+    return summary.select(persons.alias("persons"), *summary.columns)
 
 
 def clv_by_segment(clv: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
@@ -171,25 +171,21 @@ def clv_summary(
     """One row: mean(2), median(2) and total(0) CLV, Champions and Lost means and
     their ratio(1) from the rounded means. The median is exact unless
     ``approx_accuracy`` is given."""
-    overall = clv.agg(
+    median = group_median(clv, "clv", approx_accuracy=approx_accuracy).select(
+        F.max("median")
+    ).scalar()
+
+    def segment_mean(name: str) -> F.Column:
+        return by_segment.select(F.max(F.when(F.col("segment") == name, F.col("avg_clv")))).scalar()
+
+    champions, lost = segment_mean("Champions"), segment_mean("Lost")
+    return clv.agg(
         round_half_even(F.avg("clv"), 2).alias("avg_clv"),
+        round_half_even(median, 2).alias("median_clv"),
         round_half_even(F.sum("clv"), 0).alias("total_clv"),
-    )
-    med = group_median(clv, "clv", approx_accuracy=approx_accuracy).select(
-        round_half_even(F.max("median"), 2).alias("median_clv")
-    )
-    seg = by_segment.agg(
-        F.max(F.when(F.col("segment") == "Champions", F.col("avg_clv"))).alias("champions_avg_clv"),
-        F.max(F.when(F.col("segment") == "Lost", F.col("avg_clv"))).alias("lost_avg_clv"),
-    )
-    ratio = round_half_even(safe_div(F.col("champions_avg_clv"), F.col("lost_avg_clv")), 1)
-    return overall.crossJoin(med).crossJoin(seg).select(
-        "avg_clv",
-        "median_clv",
-        "total_clv",
-        "champions_avg_clv",
-        "lost_avg_clv",
-        ratio.alias("champions_lost_ratio"),
+        champions.alias("champions_avg_clv"),
+        lost.alias("lost_avg_clv"),
+        round_half_even(safe_div(champions, lost), 1).alias("champions_lost_ratio"),
     )
 
 

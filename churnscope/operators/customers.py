@@ -150,15 +150,11 @@ def days_to_second_order(fact: DataFrame) -> DataFrame:
 
 def second_order_stats(gaps: DataFrame) -> DataFrame:
     """Count, mean(1) and exact median(1) of the days to second order, uncapped."""
-    basic = gaps.agg(
+    median = group_median(gaps, "days_to_second").select(F.max("median")).scalar()
+    return gaps.agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
-        F.avg("days_to_second").alias("_mean"),
-    )
-    med = group_median(gaps, "days_to_second").agg(F.max("median").alias("_median"))
-    return basic.crossJoin(med).select(
-        "customers",
-        round_half_even("_mean", 1).alias("mean_days"),
-        round_half_even("_median", 1).alias("median_days"),
+        round_half_even(F.avg("days_to_second"), 1).alias("mean_days"),
+        round_half_even(median, 1).alias("median_days"),
     )
 
 

@@ -163,10 +163,12 @@ def rfm_summary(segments: DataFrame) -> DataFrame:
         F.count_if(lost).cast("long").alias("lost"),
         round_half_even(F.avg(F.when(lost, F.col("monetary"))), 2).alias("lost_avg_spent"),
     )
-    top_row = top.select(
-        F.col("segment").alias("largest_segment"), F.col("_n").cast("long").alias("largest_segment_size")
-    )
-    return body.join(top_row, how="left").select(
+    largest = top.select(F.struct("segment", "_n")).scalar()
+    return body.select(
+        "*",
+        largest.getField("segment").alias("largest_segment"),
+        largest.getField("_n").cast("long").alias("largest_segment_size"),
+    ).select(
         "customers",
         "largest_segment",
         "largest_segment_size",
