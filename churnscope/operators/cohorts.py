@@ -228,3 +228,12 @@ LEFT JOIN retention_curve c ON c.month_number = m.month_number
 """,
     retention_curve=RETENTION_CURVE_SQL,
 )
+
+COHORT_ASSIGNMENT_SQL = with_views(
+    """
+SELECT *, CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS month_number
+FROM (SELECT *, min(order_month) OVER (PARTITION BY customer_unique_id) AS cohort_month
+      FROM order_fact)
+""",
+    order_fact=ORDER_FACT_SQL,
+)

@@ -333,3 +333,29 @@ GROUP BY t.category
 """,
     category_translation=CATEGORY_TRANSLATION_SQL,
 )
+
+DELIVERED_ORDERS_SQL = "SELECT * FROM shop_orders WHERE order_status = 'delivered'"
+
+ORDER_TOTALS_SQL = """
+SELECT order_id,
+       CASE WHEN count(price) = count(*) AND count(freight_value) = count(*)
+            THEN sum(price + freight_value) END AS order_value,
+       count(*) AS total_items
+FROM order_lines GROUP BY order_id
+"""
+
+FIRST_PAYMENT_SQL = """
+SELECT order_id, payment_type FROM (
+    SELECT order_id, payment_type,
+           row_number() OVER (PARTITION BY order_id ORDER BY payment_sequential, payment_type) AS rn
+    FROM order_payments) WHERE rn = 1
+"""
+
+FIRST_REVIEW_SQL = """
+SELECT order_id, review_score FROM (
+    SELECT order_id, review_score,
+           row_number() OVER (PARTITION BY order_id
+                              ORDER BY review_creation_date, review_answer_timestamp NULLS LAST,
+                                       review_id, review_score) AS rn
+    FROM order_reviews) WHERE rn = 1
+"""
