@@ -10,6 +10,7 @@ tables. Writes replace earlier output: a rerun leaves the same tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import (
@@ -108,23 +109,39 @@ def build_core_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     return stored
 
 
-def run_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def write_all(tables: dict[str, DataFrame], out_dir: str, parallel: int = 8) -> None:
+    """Write independent result tables concurrently.
+
+    Each write is its own Spark job; submitting them from a few driver
+    threads lets Spark run the small ones side by side instead of one after
+    another. No rows pass through the driver.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write, df, out_dir, name) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
+def run_report(spark: SparkSession, data_dir: str, out_dir: str, parallel: int = 8) -> DataFrame:
     """Run the whole report: write every table and return the headline findings."""
     core = build_core_tables(spark, data_dir, out_dir)
-    for name, (source, op) in SUMMARIES.items():
-        write(op(core[source]), out_dir, name)
+    write_all({name: op(core[source]) for name, (source, op) in SUMMARIES.items()}, out_dir, parallel)
     by_segment = spark.read.parquet(_path(out_dir, "clv_by_segment"))
     uplift = store(clv.clv_uplift(by_segment), out_dir, "clv_uplift")
-    write(clv.clv_summary(core["customer_clv"], by_segment), out_dir, "clv_summary")
     ranking = spark.read.parquet(_path(out_dir, "month1_retention_ranking"))
-    write(cohorts.month1_retention_summary(ranking), out_dir, "month1_retention_summary")
     curve = spark.read.parquet(_path(out_dir, "retention_curve"))
-    write(cohorts.retention_milestones(curve), out_dir, "retention_milestones")
-    write(dashboard.segment_kpis(core["rfm_segmentation"], uplift), out_dir, "segment_kpis")
-    write(
-        dashboard.dashboard_refresh(core["order_fact"], core["customer_churn_table"]),
+    write_all(
+        {
+            "clv_summary": clv.clv_summary(core["customer_clv"], by_segment),
+            "month1_retention_summary": cohorts.month1_retention_summary(ranking),
+            "retention_milestones": cohorts.retention_milestones(curve),
+            "segment_kpis": dashboard.segment_kpis(core["rfm_segmentation"], uplift),
+            "dashboard_refresh": dashboard.dashboard_refresh(
+                core["order_fact"], core["customer_churn_table"]
+            ),
+        },
         out_dir,
-        "dashboard_refresh",
+        parallel,
     )
     findings = campaigns.key_findings(
         core["customer_churn_table"], core["customer_clv"], core["cohort_retention"], uplift
