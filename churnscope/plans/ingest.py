@@ -11,6 +11,7 @@ the same input stores and reports the same rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,11 +100,25 @@ def ingest_counts(spark: SparkSession, out_dir: str, names=RAW_TABLES) -> DataFr
 
 
 def ingest_raw_tables(
-    spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet", names=RAW_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    fmt: str = "parquet",
+    names=RAW_TABLES,
+    parallel: int = 8,
 ) -> DataFrame:
-    """Ingest every raw table under ``data_dir`` into ``out_dir`` and report counts."""
-    for name in names:
-        ingest_table(read_table(spark, data_dir, name, fmt), name, out_dir)
+    """Ingest every raw table under ``data_dir`` into ``out_dir`` and report counts.
+
+    The tables are independent, so their jobs are submitted from a few
+    driver threads and run side by side.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [
+            pool.submit(ingest_table, read_table(spark, data_dir, name, fmt), name, out_dir)
+            for name in names
+        ]
+        for f in futures:
+            f.result()
     return ingest_counts(spark, out_dir, names)
 
 

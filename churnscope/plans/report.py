@@ -181,10 +181,9 @@ def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     results["dashboard_refresh"] = dashboard.dashboard_refresh(
         core["order_fact"], core["customer_churn_table"]
     )
+    write_all({name: results[name] for name in PUBLISHED if name not in core}, out_dir)
     counts = []
     for name in PUBLISHED:
-        if name not in core:
-            store(results[name], out_dir, name)
         written = spark.read.parquet(_path(out_dir, name)).count()
         expected = results[name].count()
         if written != expected:
