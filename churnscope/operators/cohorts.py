@@ -15,7 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.exprs import month_label, months_between_starts, round_half_even, safe_div
+from churnscope.functions.exprs import (
+    MONEY_SUM_TYPE,
+    money,
+    month_label,
+    months_between_starts,
+    round_half_even,
+    safe_div,
+)
 from churnscope.functions.sqltext import with_views
 from churnscope.operators.customers import PERSON
 from churnscope.operators.fact import ORDER_FACT_SQL
@@ -62,6 +69,36 @@ def cohort_counts(fact: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue_retention(fact: DataFrame) -> DataFrame:
+    """Revenue per (cohort month, month number) and its share of the cohort's
+    month-0 revenue: the money view of cohort retention, over all cohorts.
+
+    Order values are summed exactly (NULL values skipped); the share is NULL
+    when the cohort's month-0 revenue is 0. The cohort comes from a per-person
+    aggregate joined back to the orders, where adaptive execution splits a
+    person with very many orders.
+    """
+    cohorts_of = fact.groupBy(F.col(PERSON).alias("_p")).agg(F.min("order_month").alias("cohort_month"))
+    cells = (
+        fact.select(PERSON, "order_month", "order_value")
+        .join(cohorts_of, F.col(PERSON).eqNullSafe(F.col("_p")))
+        .groupBy("cohort_month", months_between_starts("cohort_month", "order_month").alias("month_number"))
+        .agg(F.coalesce(F.sum(money("order_value")), F.lit(0).cast(MONEY_SUM_TYPE)).alias("_revenue"))
+    )
+    base = F.max(F.when(F.col("month_number") == 0, F.col("_revenue"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return cells.select(
+        "cohort_month",
+        F.col("month_number").cast("int").alias("month_number"),
+        F.col("_revenue").cast("double").alias("revenue"),
+        base.cast("double").alias("cohort_revenue"),
+        round_half_even(safe_div(F.col("_revenue"), base) * F.lit(100.0), 1).alias(
+            "revenue_retention_pct"
+        ),
+    )
+
+
 def retention_cells(
     counts: DataFrame,
     start: dt.date | str | None = DEFAULT_START,
@@ -237,3 +274,22 @@ FROM (SELECT *, min(order_month) OVER (PARTITION BY customer_unique_id) AS cohor
 """,
     order_fact=ORDER_FACT_SQL,
 )
+
+COHORT_REVENUE_RETENTION_SQL = with_views(
+    """
+WITH assigned AS (
+    SELECT order_month, order_value,
+           min(order_month) OVER (PARTITION BY customer_unique_id) AS cohort_month
+    FROM order_fact
+), cells AS (
+    SELECT cohort_month,
+           CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS month_number,
+           CAST(coalesce(sum(CAST(order_value AS DECIMAL(28,2))), 0) AS DOUBLE) AS revenue
+    FROM assigned GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.month_number, c.revenue, z.revenue AS cohort_revenue,
+       round_even(c.revenue * 100.0 / nullif(z.revenue, 0), 1) AS revenue_retention_pct
+FROM cells c JOIN cells z ON z.cohort_month = c.cohort_month AND z.month_number = 0
+""",
+    order_fact=ORDER_FACT_SQL,
+)

@@ -262,6 +262,10 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_counts(order_fact_of(spark, data_dir))
 
 
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_revenue_retention(order_fact_of(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort table, written."""
     return written(spark, retention_of(spark, data_dir), "cohort_retention")
