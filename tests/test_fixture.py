@@ -136,3 +136,15 @@ def test_clv_summary_ratio_is_null_without_lost_customers(built):
     uplift = {r.segment: r.uplift for r in clv.clv_uplift(by_segment).collect()}
     assert uplift["At Risk"] == pytest.approx(200.0)
     assert uplift["Total"] == 200.0
+
+
+def test_cohort_revenue_skips_null_values(built):
+    rows = cohorts.cohort_revenue_retention(built["fact"]).collect()
+    cells = {(r.cohort_month.isoformat(), r.month_number): (r.revenue, r.revenue_retention_pct) for r in rows}
+    assert cells == {
+        ("2017-01-01", 0): (75.0, 100.0),
+        ("2017-01-01", 1): (25.0, 33.3),
+        ("2018-02-01", 0): (150.0, 100.0),
+        ("2018-03-01", 0): (300.0, 100.0),
+        ("2018-08-01", 0): (49.99, 100.0),
+    }
