@@ -26,21 +26,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``root`` for every id in the columns ``a`` and ``b`` of ``links``.
 
     Ids of one component share their root, which is one of them. Each step
-    draws a new random order of the ids, lets every id follow its first
-    neighbour in that order and contracts the links to what remains between
-    the followed ids. That removes a constant share of them whatever the
-    links look like, long chains and large stars included.
+    draws a new random order of the ids, lets every id follow the first one
+    within two links and contracts the links to what remains between the
+    followed ids. Stars collapse in one step, and a constant share of any
+    other links goes with each.
     """
     links = stored(links.where("a <> b").select("a", "b").distinct())
     roots = None
     step = 0
     while not links.isEmpty():
-        rank = lambda name, seed=step: F.xxhash64(F.col(name), F.lit(seed))
         both = links.union(links.select("b", "a"))
-        first = F.min(F.struct(rank("b").alias("rank"), "b"))
-        follow = both.groupBy("a").agg(first.alias("first"))
-        leads = F.col("first.rank") < rank("a")
-        follow = stored(follow.select(F.col("a").alias("id"), F.when(leads, F.col("first.b")).otherwise(F.col("a")).alias("next")))
+        both = both.union(both.select("a", F.col("a").alias("b")))
+        ranked = F.struct(F.xxhash64("b", F.lit(step)).alias("rank"), F.col("b").alias("id"))
+        near = stored(both.groupBy("a").agg(F.min(ranked).alias("first")).withColumnRenamed("a", "b"))
+        follow = both.join(near, "b").groupBy("a").agg(F.min("first").alias("first"))
+        follow = stored(follow.select(F.col("a").alias("id"), F.col("first.id").alias("next")))
         for end in ("a", "b"):
             links = links.join(follow.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("next", end)
         links = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
