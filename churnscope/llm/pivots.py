@@ -49,23 +49,38 @@ def unit_rows(vectors: list[bytes], kind: str) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def spread(points: np.ndarray, least: float) -> np.ndarray:
+    """``points`` without those within twice the link angle of one before.
+
+    Many pivots inside one dense group would part its members at random.
+    """
+    kept = np.zeros_like(points)
+    count = 0
+    for point in points:
+        if not count or (kept[:count] @ point).max() < 2 * least * least - 1:
+            kept[count] = point
+            count += 1
+    return kept[:count]
+
+
 class Pivots:
     """Reference points for each vector size (in bytes) of the sample."""
 
-    def __init__(self, sample: list[bytes], kind: str):
+    def __init__(self, sample: list[bytes], kind: str, least: float):
         self.kind, self.points = kind, {}
         by_size: dict[int, list[bytes]] = {}
         for vector in sample:
             by_size.setdefault(len(vector), []).append(vector)
         for size, vectors in by_size.items():
-            if len(vectors) >= 4 * NEAREST:
-                self.points[size] = unit_rows(vectors, kind)
+            points = spread(unit_rows(vectors, kind), least)
+            if len(points) >= 4 * NEAREST:
+                self.points[size] = points
 
     def nearest(self, vectors: list[bytes]) -> np.ndarray:
         """The pivots of each vector, nearest first. All vectors have one size."""
         rows = unit_rows(vectors, self.kind)
         points = self.points.get(len(vectors[0]))
-        if points is None:  # a size that the sample hardly has: random directions do
+        if points is None:  # the sample has too few that differ: random directions do
             points = np.random.default_rng(1).normal(size=(PIVOTS[0], rows.shape[1]))
             points /= np.sqrt((points * points).sum(axis=1, keepdims=True))
         return np.argsort(-(rows @ points.T), axis=1, kind="stable")[:, :NEAREST].astype(np.int32)
@@ -155,7 +170,7 @@ def near_vectors(embeddings: DataFrame, least: float = LEAST_COSINE) -> DataFram
     count = int(min(PIVOTS[1], max(PIVOTS[0], 2 * distinct.count() ** 0.5)))
     sample = distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(count).select("vector").collect()
     schema = f"label {label}, vector binary, first_id long, copies long, pivots array<int>"
-    listed = distinct.mapInArrow(_described(Pivots([r["vector"] for r in sample], kind)), schema)
+    listed = distinct.mapInArrow(_described(Pivots([r["vector"] for r in sample], kind, least)), schema)
     # The first shared pivot, by number, cannot be among the last of either vector.
     leading = F.slice(F.array_sort("pivots"), 1, NEAREST - LEAST_SHARED + 1)
     listed = shared_out(listed.withColumn("pivot", F.explode(leading)), ["label", "pivot"], "first_id", LIST_ROWS)
