@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name", choices=job_names())
     q.add_argument("data_dir")
     q.add_argument("out_dir")
+    q.add_argument("--year", help="purchase year, or 'all', for the jobs that take a year")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -58,7 +59,12 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.data_dir, args.out_dir, fmt="csv" if args.csv else "parquet"
         )
     else:
-        df = getattr(jobs, args.name)(spark, args.data_dir)
+        job, choice = getattr(jobs, args.name), {}
+        if args.year:
+            if "year" not in inspect.signature(job).parameters:
+                parser.error(f"{args.name} takes no year")
+            choice["year"] = None if args.year.lower() == "all" else int(args.year)
+        df = job(spark, args.data_dir, **choice)
         df.write.mode("overwrite").parquet(f"{args.out_dir.rstrip('/')}/{args.name}")
         result = spark.read.parquet(f"{args.out_dir.rstrip('/')}/{args.name}")
     result.show(50, truncate=False)

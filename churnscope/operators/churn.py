@@ -27,6 +27,18 @@ def churn_rate(customers: DataFrame, digits: int = 2) -> DataFrame:
     return count_share(customers, ["churn_label"], digits)
 
 
+def churn_by_state(customers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Churn split per state, each person in the state of their latest order.
+
+    States are taken as spelled, NULL being one of its own. Of orders placed
+    at the same moment the largest ``order_id`` decides.
+    """
+    latest = F.max_by("customer_state", F.struct("order_purchase_timestamp", "order_id"))
+    home = fact.groupBy(F.col(PERSON).alias("_p")).agg(latest.alias("customer_state"))
+    labelled = customers.select(PERSON, "churn_label").join(home, F.col(PERSON).eqNullSafe(F.col("_p")))
+    return count_share(labelled, ["customer_state", "churn_label"], 2, within=["customer_state"])
+
+
 def review_by_churn_status(customers: DataFrame) -> DataFrame:
     """Mean(2) of persons' average review per churn label, each person weighing
     the same; persons without a review are left out."""
@@ -197,6 +209,21 @@ FROM customer_churn_table GROUP BY churn_label
 """
 )
 
+CHURN_BY_STATE_SQL = with_views(
+    """
+SELECT customer_state, churn_label, count(*) AS n,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY customer_state), 2) AS pct
+FROM customer_churn_table c
+JOIN (SELECT customer_unique_id AS person, customer_state FROM order_fact
+      QUALIFY row_number() OVER (PARTITION BY customer_unique_id
+                                 ORDER BY order_purchase_timestamp DESC, order_id DESC) = 1) h
+  ON c.customer_unique_id IS NOT DISTINCT FROM h.person
+GROUP BY customer_state, churn_label
+""",
+    order_fact=ORDER_FACT_SQL,
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)
+
 REVIEW_BY_CHURN_STATUS_SQL = _over_customers(
     """
 SELECT churn_label, round_even(avg(avg_review), 2) AS avg_review_score, count(*) AS customers

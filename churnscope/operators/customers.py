@@ -8,7 +8,7 @@ orders does not end up as one oversized task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import (
@@ -21,6 +21,7 @@ from churnscope.functions.exprs import (
     round_half_even,
     safe_div,
 )
+from churnscope.functions.ranking import global_rank
 from churnscope.functions.sqltext import with_views
 from churnscope.functions.stats import count_share, group_median, histogram
 from churnscope.operators.fact import ORDER_FACT_SQL
@@ -148,6 +149,27 @@ def days_to_second_order(fact: DataFrame) -> DataFrame:
     )
 
 
+def repeat_gap_distribution(fact: DataFrame) -> DataFrame:
+    """Whole days between consecutive orders of a person, counted over all persons.
+
+    ``share_within`` is the share of gaps of at most ``gap_days``. Orders at
+    the same moment leave no gap. All orders are ranked in one distributed
+    sort and joined with their successor, so that no person's orders need to
+    fit one task.
+    """
+    ts = F.col("order_purchase_timestamp")
+    moments = fact.select(PERSON, ts).distinct()
+    ranked = global_rank(moments, [F.col(PERSON).asc_nulls_last(), ts.asc()], "_r")
+    later = ranked.select((F.col("_r") - 1).alias("_r"), F.col(PERSON).alias("_p"), ts.alias("_next"))
+    pairs = ranked.join(later, "_r").where(F.col(PERSON).eqNullSafe(F.col("_p")))
+    days = F.floor(micros_between(ts, F.col("_next")) / F.lit(MICROS_PER_DAY)).cast("int")
+    counts = pairs.groupBy(days.alias("gap_days")).agg(F.count(F.lit(1)).cast("long").alias("gaps"))
+    # One row per day of the data's span at most.
+    upto = Window.orderBy("gap_days").rowsBetween(Window.unboundedPreceding, 0)
+    every = Window.orderBy("gap_days").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumn("share_within", F.sum("gaps").over(upto) / F.sum("gaps").over(every))
+
+
 def second_order_stats(gaps: DataFrame) -> DataFrame:
     """Count, mean(1) and exact median(1) of the days to second order, uncapped."""
     median = group_median(gaps, "days_to_second").select(F.max("median")).scalar()
@@ -275,6 +297,20 @@ FROM customer_churn_table WHERE total_orders <= 10 GROUP BY total_orders
     customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
 )
 
+REPEAT_GAP_DISTRIBUTION_SQL = with_views(
+    """
+SELECT gap_days, gaps, sum(gaps) OVER (ORDER BY gap_days) / sum(gaps) OVER () AS share_within
+FROM (
+    SELECT CAST(floor(gap / 86400000000) AS INTEGER) AS gap_days, count(*) AS gaps
+    FROM (SELECT date_diff('microsecond', order_purchase_timestamp,
+                           lead(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id
+                                                                ORDER BY order_purchase_timestamp)) AS gap
+          FROM order_fact)
+    WHERE gap > 0 GROUP BY 1)
+""",
+    order_fact=ORDER_FACT_SQL,
+)
+
 DAYS_TO_SECOND_ORDER_SQL = with_views(
     """
 SELECT customer_unique_id,

@@ -7,12 +7,13 @@ RFM and CLV untouched; those rules are the dashboard's and are kept.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.exprs import count_distinct_with_null, money, pct, round_half_even, safe_div
+from churnscope.functions.exprs import count_distinct_with_null, money, ntz_literal, pct, round_half_even, safe_div
 from churnscope.functions.stats import count_share
 from churnscope.operators.churn import review_bucket
 from churnscope.operators.cohorts import (
@@ -33,8 +34,16 @@ ALL_YEARS = "All"
 
 
 def year_slice(fact: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
-    """Orders purchased in ``year``; ``None`` keeps every year."""
-    return fact if year is None else fact.where(F.col("order_year") == F.lit(int(year)))
+    """Orders purchased in ``year``; ``None`` keeps every year.
+
+    The time range reaches the scan of the raw orders, and the year prunes
+    the partitions of a stored order fact.
+    """
+    if year is None:
+        return fact
+    ts = F.col("order_purchase_timestamp")
+    inside = (ts >= ntz_literal(dt.date(year, 1, 1))) & (ts < ntz_literal(dt.date(year + 1, 1, 1)))
+    return fact.where(inside & (F.col("order_year") == F.lit(year)))
 
 
 def active_customers(customers: DataFrame, fact: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
@@ -191,6 +200,7 @@ def dashboard_refresh(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
     Each order is tagged with its two year choices (its year and ``All``),
     so one aggregation serves every choice instead of one job per year.
+    ``All`` has a row even without any order.
     """
     tagged = fact.select(
         PERSON,
@@ -215,11 +225,14 @@ def dashboard_refresh(fact: DataFrame, customers: DataFrame) -> DataFrame:
         pct(F.count_if(F.col("customer_type") == "One-Time"), n, 1).alias("one_time_rate_pct"),
         pct(F.count_if(F.col("customer_type") == "Repeat"), n, 1).alias("repeat_rate_pct"),
     )
-    return orders.join(people, "year_filter").select(
+    choices = orders.select("year_filter").union(
+        fact.agg(F.count(F.lit(1)).alias("_n")).where("_n = 0").select(F.lit(ALL_YEARS))
+    )
+    kpis = choices.join(orders, "year_filter", "left").join(people, "year_filter", "left")
+    return kpis.select(
         "year_filter",
-        "orders",
-        "customers",
-        "revenue",
+        *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("orders", "customers")),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
         "avg_order_value",
         "churn_rate_pct",
         "one_time_rate_pct",

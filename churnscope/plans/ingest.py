@@ -1,12 +1,11 @@
 """Raw ingest: load the eight tables by declared schema and quarantine bad rows.
 
 A row is quarantined when a key column is NULL, or when a review score lies
-outside 1 to 5 (NULL included). Each table is read once and written once:
-its rows go to ``<out>/raw/<table>`` partitioned by ``ingest_status``
-(``loaded`` / ``quarantined``), quarantined rows carrying their reason. The
-load check then counts the written partitions, so the numbers it reports
-are the rows actually stored. Writes replace earlier output, so a rerun on
-the same input stores and reports the same rows.
+outside 1 to 5 (NULL included). Loaded rows go to ``<out>/raw/<table>`` with
+the declared columns only, quarantined ones to ``<out>/quarantine/<table>``
+with their table's name and the reason in front. The load check counts what
+was written. Writes replace earlier output, so a rerun on the same input
+stores and reports the same rows.
 """
 
 from __future__ import annotations
@@ -16,14 +15,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from churnscope.session import shared_work_dir
+from churnscope.session import fresh_work_dir
 from churnscope.sources.schemas import KEY_COLUMNS, RAW_SCHEMAS, RAW_TABLES
 from churnscope.sources.tables import read_table
 
-LOADED = "loaded"
-QUARANTINED = "quarantined"
-
 
 def quarantine_reason(name: str) -> F.Column:
     """Why a row of table ``name`` is quarantined, or NULL when it loads."""
@@ -42,38 +39,39 @@ def quarantine_reason(name: str) -> F.Column:
 
 def ingest_table(df: DataFrame, name: str, out_dir: str) -> None:
     """Write one conformed table's rows split into loaded and quarantined."""
-    reason = quarantine_reason(name)
-    tagged = df.select(
-        *df.columns,
-        reason.alias("quarantine_reason"),
-        F.when(reason.isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("ingest_status"),
-    )
-    tagged.write.mode("overwrite").partitionBy("ingest_status").parquet(table_dir(out_dir, name))
+    tagged = df.select(F.lit(name).alias("table_name"), quarantine_reason(name).alias("quarantine_reason"), *df.columns)
+    loaded = tagged.where("quarantine_reason IS NULL").select(*df.columns)
+    loaded.write.mode("overwrite").parquet(table_dir(out_dir, name))
+    tagged.where("quarantine_reason IS NOT NULL").write.mode("overwrite").parquet(quarantine_dir(out_dir, name))
 
 
 def table_dir(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/raw/{name}"
 
 
+def quarantine_dir(out_dir: str, name: str) -> str:
+    return f"{out_dir.rstrip('/')}/quarantine/{name}"
+
+
 def loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The loaded rows of an ingested table, with exactly its declared columns."""
-    stored = spark.read.parquet(table_dir(out_dir, name))
-    return stored.where(F.col("ingest_status") == LOADED).select(
-        *[f.name for f in RAW_SCHEMAS[name].fields]
-    )
+    """The loaded rows of an ingested table."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_dir(out_dir, name))
+
+
+def quarantined_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The quarantined rows of a table, with ``table_name`` and ``quarantine_reason``."""
+    added = [StructField(column, StringType()) for column in ("table_name", "quarantine_reason")]
+    return spark.read.schema(StructType(added + RAW_SCHEMAS[name].fields)).parquet(quarantine_dir(out_dir, name))
 
 
 def quarantined_rows(spark: SparkSession, out_dir: str, names=RAW_TABLES) -> DataFrame:
     """Quarantined rows of every table: table name, reason and the row as JSON."""
     frames = []
     for name in names:
-        stored = spark.read.parquet(table_dir(out_dir, name))
-        cols = [f.name for f in RAW_SCHEMAS[name].fields]
+        row = F.struct(*[f.name for f in RAW_SCHEMAS[name].fields])
         frames.append(
-            stored.where(F.col("ingest_status") == QUARANTINED).select(
-                F.lit(name).alias("table_name"),
-                "quarantine_reason",
-                F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row_json"),
+            quarantined_table(spark, out_dir, name).select(
+                "table_name", "quarantine_reason", F.to_json(row, {"ignoreNullFields": "false"}).alias("row_json")
             )
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -83,17 +81,15 @@ def ingest_counts(spark: SparkSession, out_dir: str, names=RAW_TABLES) -> DataFr
     """Rows read, loaded and quarantined per table, counted from the stored output."""
     frames = []
     for name in names:
-        stored = spark.read.parquet(table_dir(out_dir, name))
+        count = F.count(F.lit(1))
+        loaded = loaded_table(spark, out_dir, name).agg(count).scalar()
+        quarantined = quarantined_table(spark, out_dir, name).agg(count).scalar()
         frames.append(
-            stored.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(F.col("ingest_status") == LOADED).alias("rows_loaded"),
-                F.count_if(F.col("ingest_status") == QUARANTINED).alias("rows_quarantined"),
-            ).select(
+            spark.range(1).select(
                 F.lit(name).alias("table_name"),
-                F.col("rows_read").cast("long"),
-                F.col("rows_loaded").cast("long"),
-                F.col("rows_quarantined").cast("long"),
+                (loaded + quarantined).alias("rows_read"),
+                loaded.alias("rows_loaded"),
+                quarantined.alias("rows_quarantined"),
             )
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -123,8 +119,8 @@ def ingest_raw_tables(
 
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest into this job's folder under the session's shared storage."""
-    return ingest_raw_tables(spark, data_dir, shared_work_dir(spark, "raw_ingest"))
+    """Ingest into a new folder under the session's shared storage."""
+    return ingest_raw_tables(spark, data_dir, fresh_work_dir(spark, "raw_ingest"))
 
 
 # Reference SQL (DuckDB, raw tables as views) stating what the load check returns.

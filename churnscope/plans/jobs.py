@@ -2,10 +2,10 @@
 one result DataFrame with default parameters.
 
 Jobs whose result is a table others read (the order fact, customer,
-segment, CLV and cohort tables and the dashboard KPIs) also write it under
-``<spark.checkpoint.dir>/churnscope-work/tables/<name>``, replacing the
-previous run's, and return it as stored; the ``*_of`` builders give the
-same results without writing.
+segment, CLV and cohort tables and the dashboard KPIs) also write it to a new
+folder under ``<spark.checkpoint.dir>/churnscope-work`` and return it as
+stored. No run touches another's folder, so earlier results stay readable and
+runs can overlap. The ``*_of`` builders give the same results without writing.
 
 These are what a scheduler or notebook calls; the operators they compose
 live in ``churnscope.operators`` and take DataFrames, so they can also run
@@ -30,14 +30,13 @@ from churnscope.operators import (
     rfm,
 )
 from churnscope.plans.report import store
-from churnscope.session import shared_work_dir
+from churnscope.session import fresh_work_dir
 from churnscope.sources.tables import read_fact_inputs, read_table, read_tables
 
 
 def written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write a job's table to its folder under the shared storage (replacing the
-    previous run's) and return the table as stored."""
-    return store(df, shared_work_dir(spark, "tables"), name, partition_by)
+    """Write a job's table to a new folder under the shared storage and return it as stored."""
+    return store(df, fresh_work_dir(spark, name), name, partition_by)
 
 
 # ---------------------------------------------------------------- shared steps
@@ -198,6 +197,10 @@ def days_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.days_to_second_order(order_fact_of(spark, data_dir))
 
 
+def repeat_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_gap_distribution(order_fact_of(spark, data_dir))
+
+
 def second_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.second_order_stats(customers.days_to_second_order(order_fact_of(spark, data_dir)))
 
@@ -227,6 +230,11 @@ def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_rate(customers_of(spark, data_dir))
 
 
+def churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = order_fact_of(spark, data_dir)
+    return churn.churn_by_state(customers.customer_churn_table(f), f)
+
+
 def review_by_churn_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.review_by_churn_status(customers_of(spark, data_dir))
 
@@ -389,40 +397,40 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 
-def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
     f = order_fact_of(spark, data_dir)
-    return dashboard.active_customers(customers.customer_churn_table(f), f)
+    return dashboard.active_customers(customers.customer_churn_table(f), f, year=year)
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.overview_kpis(order_fact_of(spark, data_dir))
+def overview_kpis(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
+    return dashboard.overview_kpis(order_fact_of(spark, data_dir), year=year)
 
 
-def churn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_kpis(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
     f = order_fact_of(spark, data_dir)
-    return dashboard.churn_kpis(customers.customer_churn_table(f), f)
+    return dashboard.churn_kpis(customers.customer_churn_table(f), f, year=year)
 
 
-def year_order_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.year_order_breakdowns(order_fact_of(spark, data_dir))
+def year_order_breakdowns(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
+    return dashboard.year_order_breakdowns(order_fact_of(spark, data_dir), year=year)
 
 
-def year_customer_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_customer_breakdowns(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
     f = order_fact_of(spark, data_dir)
-    return dashboard.year_customer_breakdowns(customers.customer_churn_table(f), f)
+    return dashboard.year_customer_breakdowns(customers.customer_churn_table(f), f, year=year)
 
 
-def year_churn_by_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_churn_by_review(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
     f = order_fact_of(spark, data_dir)
-    return dashboard.year_churn_by_review(f, customers.customer_churn_table(f))
+    return dashboard.year_churn_by_review(f, customers.customer_churn_table(f), year=year)
 
 
-def year_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.year_cohort_retention(order_fact_of(spark, data_dir))
+def year_cohort_retention(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
+    return dashboard.year_cohort_retention(order_fact_of(spark, data_dir), year=year)
 
 
-def year_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.year_retention_curve(order_fact_of(spark, data_dir))
+def year_retention_curve(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
+    return dashboard.year_retention_curve(order_fact_of(spark, data_dir), year=year)
 
 
 def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,4 +458,5 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.churn_propensity_scores(order_fact_of(spark, data_dir))
+    reviews = read_table(spark, data_dir, "order_reviews")
+    return models.churn_propensity_scores(models.with_review_dates(order_fact_of(spark, data_dir), reviews))

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import (
     campaigns,
@@ -22,10 +24,11 @@ from churnscope.operators import (
     dashboard,
     fact,
     orders,
+    profile,
     rfm,
 )
-from churnscope.session import shared_work_dir
-from churnscope.sources.tables import read_fact_inputs
+from churnscope.session import fresh_work_dir
+from churnscope.sources.tables import read_fact_inputs, read_tables
 
 # Summary results the report writes, each from the stored stage it needs.
 SUMMARIES: dict[str, tuple[str, Callable[..., DataFrame]]] = {
@@ -73,59 +76,88 @@ def _path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
-def write(df: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> None:
-    """Write ``df`` as table ``name``, replacing an earlier version."""
-    writer = df.write.mode("overwrite")
+def write(df: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> int:
+    """Write ``df`` as table ``name``, replacing an earlier version.
+
+    Returns the rows that the result had on its way to the files.
+    """
+    seen = Observation()
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(_path(out_dir, name))
+    return seen.get.get("rows", 0)
 
 
-def store(df: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` (replacing it) and return the stored table."""
-    write(df, out_dir, name, partition_by)
+def store(
+    df: DataFrame, out_dir: str, name: str, partition_by: str | None = None, rows: dict[str, int] | None = None
+) -> DataFrame:
+    """Write ``df`` as table ``name`` (replacing it) and return the stored table.
+
+    ``rows`` receives the result's row count.
+    """
+    count = write(df, out_dir, name, partition_by)
+    if rows is not None:
+        rows[name] = count
     stored = df.sparkSession.read.schema(df.schema).parquet(_path(out_dir, name))
     # Partition columns come back last; keep the column order of the result.
     return stored.select(*df.columns)
 
 
-def build_core_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def build_core_tables(
+    spark: SparkSession, data_dir: str, out_dir: str, rows: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
     """Write the order fact, customer, segment, CLV and cohort tables; return them as stored."""
     raw = read_fact_inputs(spark, data_dir)
     stored: dict[str, DataFrame] = {}
-    stored["order_fact"] = store(fact.order_fact_from(raw), out_dir, "order_fact", "order_year")
+    stored["order_fact"] = store(fact.order_fact_from(raw), out_dir, "order_fact", "order_year", rows)
     stored["customer_churn_table"] = store(
-        customers.customer_churn_table(stored["order_fact"]), out_dir, "customer_churn_table"
+        customers.customer_churn_table(stored["order_fact"]), out_dir, "customer_churn_table", rows=rows
     )
     stored["rfm_segmentation"] = store(
-        rfm.rfm_segmentation(stored["customer_churn_table"]), out_dir, "rfm_segmentation"
+        rfm.rfm_segmentation(stored["customer_churn_table"]), out_dir, "rfm_segmentation", rows=rows
     )
     stored["customer_clv"] = store(
-        clv.customer_clv(stored["rfm_segmentation"], stored["order_fact"]), out_dir, "customer_clv"
+        clv.customer_clv(stored["rfm_segmentation"], stored["order_fact"]), out_dir, "customer_clv", rows=rows
     )
     stored["cohort_retention"] = store(
-        cohorts.cohort_retention(stored["order_fact"]), out_dir, "cohort_retention"
+        cohorts.cohort_retention(stored["order_fact"]), out_dir, "cohort_retention", rows=rows
     )
     return stored
 
 
-def write_all(tables: dict[str, DataFrame], out_dir: str, parallel: int = 8) -> None:
+def write_all(tables: dict[str, DataFrame], out_dir: str, parallel: int = 8) -> dict[str, int]:
     """Write independent result tables concurrently.
 
     Each write is its own Spark job; submitting them from a few driver
     threads lets Spark run the small ones side by side instead of one after
-    another. No rows pass through the driver.
+    another. No rows pass through the driver. Returns each table's row count.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(write, df, out_dir, name) for name, df in tables.items()]
-        for f in futures:
-            f.result()
+        futures = {name: pool.submit(write, df, out_dir, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def data_checks(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The checks of the raw tables that open the report."""
+    raw = read_tables(spark, data_dir)
+    return {
+        "table_row_counts": profile.table_row_counts(raw),
+        "missing_value_profile": profile.missing_value_profile(raw),
+        "order_time_range": profile.order_time_range(raw["shop_orders"]),
+        "order_status_distribution": profile.order_status_distribution(raw["shop_orders"]),
+        "key_cardinality": profile.key_cardinality(raw),
+    }
 
 
 def run_report(spark: SparkSession, data_dir: str, out_dir: str, parallel: int = 8) -> DataFrame:
     """Run the whole report: write every table and return the headline findings."""
     core = build_core_tables(spark, data_dir, out_dir)
-    write_all({name: op(core[source]) for name, (source, op) in SUMMARIES.items()}, out_dir, parallel)
+    gaps = store(customers.days_to_second_order(core["order_fact"]), out_dir, "days_to_second_order")
+    summaries = {name: op(core[source]) for name, (source, op) in SUMMARIES.items()}
+    summaries["second_order_stats"] = customers.second_order_stats(gaps)
+    summaries["second_order_histogram"] = customers.second_order_histogram(gaps)
+    write_all(summaries | data_checks(spark, data_dir), out_dir, parallel)
     by_segment = spark.read.parquet(_path(out_dir, "clv_by_segment"))
     uplift = store(clv.clv_uplift(by_segment), out_dir, "clv_uplift")
     ranking = spark.read.parquet(_path(out_dir, "month1_retention_ranking"))
@@ -150,8 +182,8 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str, parallel: int =
 
 
 def churn_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report written to this job's folder under the session's shared storage."""
-    return run_report(spark, data_dir, shared_work_dir(spark, "churn_report_run"))
+    """The report written to a new folder under the session's shared storage."""
+    return run_report(spark, data_dir, fresh_work_dir(spark, "churn_report_run"))
 
 
 PUBLISHED = (
@@ -167,13 +199,22 @@ PUBLISHED = (
 )
 
 
+def checked_rows(result: DataFrame, out_dir: str, name: str, expected: int) -> int:
+    """Count a written table; an error if it doesn't hold the ``expected`` rows."""
+    written = result.sparkSession.read.schema(result.schema).parquet(_path(out_dir, name)).count()
+    if written != expected:
+        raise RuntimeError(f"{name}: wrote {written} rows, result has {expected}")
+    return written
+
+
 def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the tables a BI tool reads and return ``table_name, n_rows`` per table.
 
-    ``n_rows`` is counted from the written table and checked against the
-    result it was written from.
+    ``n_rows`` is counted from the written table and checked against the rows
+    that went into it.
     """
-    core = build_core_tables(spark, data_dir, out_dir)
+    expected: dict[str, int] = {}
+    core = build_core_tables(spark, data_dir, out_dir, expected)
     results = dict(core)
     results["segment_revenue"] = rfm.segment_revenue(core["rfm_segmentation"])
     results["clv_by_segment"] = clv.clv_by_segment(core["customer_clv"])
@@ -181,20 +222,14 @@ def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     results["dashboard_refresh"] = dashboard.dashboard_refresh(
         core["order_fact"], core["customer_churn_table"]
     )
-    write_all({name: results[name] for name in PUBLISHED if name not in core}, out_dir)
-    counts = []
-    for name in PUBLISHED:
-        written = spark.read.parquet(_path(out_dir, name)).count()
-        expected = results[name].count()
-        if written != expected:
-            raise RuntimeError(f"{name}: wrote {written} rows, result has {expected}")
-        counts.append((name, written))
+    expected |= write_all({name: results[name] for name in PUBLISHED if name not in core}, out_dir)
+    counts = [(name, checked_rows(results[name], out_dir, name, expected[name])) for name in PUBLISHED]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish to this job's folder under the session's shared storage."""
-    return publish(spark, data_dir, shared_work_dir(spark, "publish_tables"))
+    """Publish to a new folder under the session's shared storage."""
+    return publish(spark, data_dir, fresh_work_dir(spark, "publish_tables"))
 
 
 def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

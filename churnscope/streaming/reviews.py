@@ -16,10 +16,12 @@ from churnscope.streaming.sinks import latest_rows
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of all columns of a row; NULL fields are written as JSON null."""
-    return F.sha2(
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256
-    )
+    """SHA-256 of all columns of a row; NULL fields are written as JSON null.
+
+    Columns become text first, because JSON would cut timestamps to milliseconds.
+    """
+    fields = F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    return F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256)
 
 
 def review_daily_scores_stream(reviews: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.functions.exprs import ntz_literal
 from churnscope.operators import clv, customers, fact, models, orders, rfm
 from churnscope.sources.tables import read_fact_inputs
 from tests.conftest import data_root
@@ -18,7 +20,7 @@ def built(spark):
     t = read_fact_inputs(spark, os.path.join(data_root(), "odd"))
     f = fact.order_fact_from(t)
     cust = customers.customer_churn_table(f)
-    return {"fact": f, "customers": cust, "clv": clv.customer_clv(rfm.rfm_segmentation(cust), f)}
+    return {"reviews": t["order_reviews"], "fact": f, "customers": cust, "clv": clv.customer_clv(rfm.rfm_segmentation(cust), f)}
 
 
 def _rank_ok(sorted_vals, value, p, tol=0.01):
@@ -71,14 +73,34 @@ def test_kmeans_assigns_every_person_once(built):
 
 
 def test_propensity_model_beats_chance_on_held_out_persons(built):
-    auc = models.propensity_auc(built["fact"])
+    known = models.with_review_dates(built["fact"], built["reviews"])
+    auc = models.propensity_auc(known)
     assert auc > 0.6
-    scores = models.churn_propensity_scores(built["fact"])
+    cached = built["fact"].sparkSession.sparkContext._jsc.getPersistentRDDs
+    before = set(cached().keySet())
+    scores = models.churn_propensity_scores(known)
+    assert set(cached().keySet()) <= before
     probs = [r.churn_probability for r in scores.collect()]
     assert len(probs) == built["customers"].count()
     assert all(0.0 <= p <= 1.0 for p in probs)
 
 
+def test_propensity_features_ignore_what_came_after_the_cutoff(spark):
+    cutoff = dt.datetime(2018, 1, 1)
+    schema = (
+        "customer_unique_id string, order_purchase_timestamp timestamp_ntz, order_value double, review_score int, "
+        "reviewed_at timestamp_ntz, order_delivered_customer_date timestamp_ntz, is_late boolean"
+    )
+
+    def features(score, late):
+        before, after = dt.datetime(2017, 12, 1), dt.datetime(2018, 2, 1)
+        rows = [("a", before, 10.0, 5, before, before, False), ("a", before, 10.0, score, after, after, late)]
+        return models.behaviour_at(spark.createDataFrame(rows, schema), ntz_literal(cutoff)).collect()
+
+    assert features(1, True) == features(5, False)
+    assert features(1, True)[0]["avg_review_filled"] == 5.0
+
+
 def test_approximate_segment_medians_are_close_in_rank(built):
     per = {}
     for r in built["clv"].where(F.col("clv").isNotNull()).collect():

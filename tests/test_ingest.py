@@ -42,6 +42,17 @@ def test_quarantine_rules_and_rerun(spark, tmp_path):
     ]
 
 
+def test_empty_table_and_separate_quarantine(spark, tmp_path):
+    out, schema = str(tmp_path / "out"), RAW_SCHEMAS["sellers"]
+    ingest_table(spark.createDataFrame([], schema), "sellers", out)
+    assert tuple(ingest_counts(spark, out, ["sellers"]).first()) == ("sellers", 0, 0, 0)
+    rows = [{f.name: None for f in schema.fields}, {f.name: None for f in schema.fields} | {"seller_id": "s1"}]
+    ingest_table(spark.createDataFrame([tuple(r.values()) for r in rows], schema), "sellers", out)
+    assert [r.seller_id for r in spark.read.parquet(out + "/raw/sellers").collect()] == ["s1"]
+    bad, = spark.read.parquet(out + "/quarantine/sellers").collect()
+    assert (bad.table_name, bad.quarantine_reason) == ("sellers", "missing seller_id")
+
+
 def test_ingest_of_generated_tables_keeps_every_row(spark, tmp_path):
     data_dir = os.path.join(data_root(), "odd")
     counts = {r.table_name: r for r in ingest_raw_tables(spark, data_dir, str(tmp_path / "out")).collect()}
