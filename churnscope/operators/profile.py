@@ -182,29 +182,29 @@ def orphan_key_report(
 ) -> DataFrame:
     """Child rows and distinct keys whose parent row is missing, per reference.
 
-    Child keys are counted per value before the anti join, so a key held by a
-    large share of rows (a busy seller) is one row in the join, not a hot task.
+    Child and parent rows are counted together per key, so each table is read
+    once and a key held by a large share of rows (a busy seller) leaves every
+    task as one row.
     """
     frames = []
     for child, ccol, parent, pcol in references:
+        children = tables[child].select(F.col(ccol).alias("_k"), F.lit(1).alias("_child"), F.lit(0).alias("_parent"))
+        parents = tables[parent].select(F.col(pcol).alias("_k"), F.lit(0).alias("_child"), F.lit(1).alias("_parent"))
         keys = (
-            tables[child]
-            .where(F.col(ccol).isNotNull())
-            .groupBy(F.col(ccol).alias("_k"))
-            .agg(F.count(F.lit(1)).alias("_rows"))
+            children.union(parents)
+            .where(F.col("_k").isNotNull())
+            .groupBy("_k")
+            .agg(F.sum("_child").alias("_rows"), F.max("_parent").alias("_parent"))
+            .where(F.col("_rows") > 0)
         )
-        parents = tables[parent].select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull())
-        orphans = keys.join(parents, "_k", "left_anti")
-        child_rows = keys.select(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
+        orphan = F.col("_parent") == 0
         frames.append(
-            orphans.agg(
-                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
-                F.count(F.lit(1)).cast("long").alias("orphan_keys"),
+            keys.agg(
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("child_rows"),
+                F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.count(F.when(orphan, 1)).cast("long").alias("orphan_keys"),
             ).select(
-                F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"),
-                child_rows.cast("long").alias("child_rows"),
-                "orphan_rows",
-                "orphan_keys",
+                F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"), "child_rows", "orphan_rows", "orphan_keys"
             )
         )
     return _union(frames)
@@ -212,26 +212,23 @@ def orphan_key_report(
 
 def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows, extra copies and first-column values held
-    by two or more rows (exact repeats included). NULL equals NULL."""
+    by two or more rows (exact repeats included). NULL equals NULL.
+
+    Copies are counted per distinct row, then per first-column value, so each
+    table is read once."""
     frames = []
     for name, df in _ordered(tables):
-        n_rows = df.select(F.count(F.lit(1))).scalar()
-        distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
-        first = df.columns[0]
-        repeated = (
-            df.groupBy(first)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= 2)
-            .agg(F.count(F.lit(1)).cast("long").alias("repeated_keys"))
-        )
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+        keys = copies.groupBy(df.columns[0]).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+        n_rows = F.coalesce(F.sum("_rows"), F.lit(0))
+        distinct_rows = F.coalesce(F.sum("_distinct"), F.lit(0))
         frames.append(
-            repeated.select(
-                F.lit(name).alias("table_name"),
+            keys.agg(
                 n_rows.cast("long").alias("n_rows"),
                 distinct_rows.cast("long").alias("distinct_rows"),
                 (n_rows - distinct_rows).cast("long").alias("extra_copies"),
-                "repeated_keys",
-            )
+                F.count(F.when(F.col("_rows") >= 2, 1)).cast("long").alias("repeated_keys"),
+            ).select(F.lit(name).alias("table_name"), "n_rows", "distinct_rows", "extra_copies", "repeated_keys")
         )
     return _union(frames)
 

@@ -30,9 +30,20 @@ from churnscope.operators import (
     rfm,
 )
 from churnscope.plans.report import store
-from churnscope.session import fresh_work_dir
+from churnscope.session import checkpoint_dir, fresh_work_dir
 from churnscope.sources.tables import read_fact_inputs, read_table, read_tables
 
+HISTORY_COLUMNS = (
+    "customer_unique_id",
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+    "order_value",
+    "review_score",
+    "order_month",
+    "is_late",
+)
+
 
 def written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a job's table to a new folder under the shared storage and return it as stored."""
@@ -42,10 +53,21 @@ def written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | N
 # ---------------------------------------------------------------- shared steps
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` kept in the shared checkpoint folder, for a job that reads it several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def order_fact_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.order_fact_from(read_fact_inputs(spark, data_dir))
 
 
+def order_history_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customer and cohort results read of the order fact, computed once."""
+    return computed_once(order_fact_of(spark, data_dir).select(*HISTORY_COLUMNS))
+
+
 def customers_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_churn_table(order_fact_of(spark, data_dir))
 
@@ -330,7 +352,7 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.segment_migration(order_fact_of(spark, data_dir))
+    return rfm.segment_migration(order_history_of(spark, data_dir))
 
 
 # ---------------------------------------------------------------- CLV
@@ -386,8 +408,8 @@ def champions_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = order_fact_of(spark, data_dir)
-    cust = customers.customer_churn_table(f)
+    f = order_history_of(spark, data_dir)
+    cust = computed_once(customers.customer_churn_table(f))
     c = clv.customer_clv(rfm.rfm_segmentation(cust), f)
     return campaigns.key_findings(
         cust, c, cohorts.cohort_retention(f), clv.clv_uplift(clv.clv_segment_means(c))

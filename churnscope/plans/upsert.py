@@ -57,8 +57,11 @@ def batch_changes(
     status: str = DELIVERED,
 ) -> DataFrame:
     """The changes one batch makes: fact rows for its delivered orders and
-    removal markers for its other orders. Buyers, lines, payments and reviews
-    are read whole, so a fact row reflects everything known at merge time."""
+    removal markers for its other orders. A fact row reflects all lines,
+    payments and reviews known at merge time; those of orders outside the
+    batch are left out before anything is aggregated."""
+    ids = batch_orders.select("order_id")
+    lines, payments, reviews = (t.join(ids, "order_id", "left_semi") for t in (lines, payments, reviews))
     rows = order_fact(batch_orders, buyers, lines, payments, reviews, status).withColumn(
         REMOVED, F.lit(False)
     )
