@@ -27,7 +27,9 @@ from churnscope.operators import (
     models,
     orders,
     profile,
+    repurchase,
     rfm,
+    service,
 )
 from churnscope.plans.report import store
 from churnscope.session import checkpoint_dir, fresh_work_dir
@@ -482,3 +484,48 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "order_reviews")
     return models.churn_propensity_scores(models.with_review_dates(order_fact_of(spark, data_dir), reviews))
+
+
+# ---------------------------------------------------------------- repurchases and service
+
+
+def category_purchases_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each person bought by category and moment, computed once."""
+    names = ["shop_orders", "buyers", "order_lines", "products", "category_names"]
+    return computed_once(repurchase.category_purchases(*read_tables(spark, data_dir, names).values()))
+
+
+def category_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repurchase.category_repurchase(category_purchases_of(spark, data_dir))
+
+
+def next_order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repurchase.next_order_categories(category_purchases_of(spark, data_dir))
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repurchase.repurchase_survival(order_history_of(spark, data_dir))
+
+
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repurchase.segment_backtest(order_history_of(spark, data_dir))
+
+
+def post_purchase_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mailing list, stored by send date so that one day can be read alone."""
+    mails = repurchase.post_purchase_mails(computed_once(order_fact_of(spark, data_dir)))
+    return written(spark, mails, "post_purchase_emails", "send_date")
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.payment_reconciliation(order_fact_of(spark, data_dir), read_table(spark, data_dir, "order_payments"))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.complaint_words(read_table(spark, data_dir, "order_reviews"))
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = computed_once(order_fact_of(spark, data_dir))
+    t = read_tables(spark, data_dir, ["order_lines", "sellers"])
+    return service.seller_scorecard(facts, customers.customer_churn_table(facts), t["order_lines"], t["sellers"])
