@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import count_distinct_with_null, money, ntz_literal, pct, round_half_even, safe_div
@@ -240,6 +240,49 @@ def dashboard_refresh(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+
+def year_panels(fact: DataFrame, customers: DataFrame, year: int | None = None) -> DataFrame:
+    """Every chart that follows the year choice, for one choice (``None``: all years).
+
+    One row per chart point: ``year_filter``, ``panel``, ``item``, ``series``, ``n``, ``value``.
+    """
+    none = F.lit(None)
+
+    def panel(df: DataFrame, name: Column, item: Column, series: Column, n: str, value: str) -> DataFrame:
+        return df.select(
+            F.lit(ALL_YEARS if year is None else str(year)).alias("year_filter"),
+            name.alias("panel"),
+            item.cast("string").alias("item"),
+            series.cast("string").alias("series"),
+            F.col(n).cast("long").alias("n"),
+            F.col(value).cast("double").alias("value"),
+        )
+
+    month = F.col("month_number")
+    parts = [
+        panel(year_order_breakdowns(fact, year), F.col("dimension"), F.col("value"), none, "n", "pct"),
+        panel(year_customer_breakdowns(customers, fact, year), F.col("dimension"), F.col("value"), none, "n", "pct"),
+        panel(
+            year_churn_by_review(fact, customers, year),
+            F.lit("churn_by_review"), F.col("review_bucket"), F.col("churn_label"), "n", "share",
+        ),
+        panel(
+            year_cohort_retention(fact, year),
+            F.lit("cohort_retention"), F.col("cohort_month"), month, "customers", "retention_pct",
+        ),
+        panel(year_retention_curve(fact, year), F.lit("retention_curve"), month, none, "cohorts", "avg_retention"),
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def dashboard_panels(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """``year_panels`` for all years together and for each purchase year of ``fact``.
+
+    Both tables are read once per choice and chart: pass stored ones.
+    """
+    years = sorted(r["order_year"] for r in fact.select("order_year").distinct().collect() if r["order_year"] is not None)
+    return reduce(lambda a, b: a.unionByName(b), [year_panels(fact, customers, year) for year in (None, *years)])
+
 # Reference SQL (DuckDB, raw tables as views) stating what the queries return,
 # for the default year 2017.
 

@@ -14,7 +14,10 @@ on tables from anywhere else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import (
     campaigns,
@@ -529,3 +532,39 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = computed_once(order_fact_of(spark, data_dir))
     t = read_tables(spark, data_dir, ["order_lines", "sellers"])
     return service.seller_scorecard(facts, customers.customer_churn_table(facts), t["order_lines"], t["sellers"])
+
+
+# ---------------------------------------------------------------- several results at once
+
+
+def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of every chart under every year choice, written for the dashboard to read."""
+    facts = written(spark, order_fact_of(spark, data_dir), "order_fact", "order_year")
+    people = computed_once(customers.customer_churn_table(facts))
+    return written(spark, dashboard.dashboard_panels(facts, people), "dashboard_panels", "year_filter")
+
+
+def report_details_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the data checks and second-order results, each as its own table, and
+    list their figures as ``result``, ``item``, ``value``."""
+    folder = fresh_work_dir(spark, "report_details")
+    gaps = computed_once(customers.days_to_second_order(order_history_of(spark, data_dir)))
+
+    def figures(name: str, df: DataFrame, item: Column, value: str) -> DataFrame:
+        return df.select(F.lit(name).alias("result"), item.alias("item"), F.col(value).cast("double").alias("value"))
+
+    def place(column: str) -> Column:
+        return F.concat_ws(".", "table_name", column)
+
+    stats = store(customers.second_order_stats(gaps), folder, "second_order_stats")
+    parts = [figures("second_order_stats", stats, F.lit(c), c) for c in ("customers", "mean_days", "median_days")]
+    for name, df, item, value in (
+        ("table_row_counts", table_row_counts(spark, data_dir), F.col("table_name"), "n_rows"),
+        ("missing_value_profile", missing_value_profile(spark, data_dir), place("column_name"), "missing_count"),
+        ("order_time_range", order_time_range(spark, data_dir), F.lit("total_days"), "total_days"),
+        ("order_status_distribution", order_status_distribution(spark, data_dir), F.col("order_status"), "n"),
+        ("key_cardinality", key_cardinality(spark, data_dir), place("key_column"), "distinct_values"),
+        ("second_order_histogram", customers.second_order_histogram(gaps), F.col("bin").cast("string"), "n"),
+    ):
+        parts.append(figures(name, store(df, folder, name), item, value))
+    return reduce(lambda a, b: a.unionByName(b), parts)
