@@ -13,6 +13,8 @@ from churnscope.session import checkpoint_dir
 # Rows turned into Python objects at a time. Texts of a slice are freed before
 # the next, so a batch of long documents costs its Arrow buffers only once.
 SLICE_ROWS = 256
+# A file has fewer rows than 2 to this power.
+FILE_ROW_BITS = 40
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
@@ -41,9 +43,30 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` is in ``dropped``.
+def with_row_number(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet files, with a ``row_number`` that no other row has.
 
-    Rows without an id are kept.
+    It is made of the row's file and place in it, so every read gives the same.
     """
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_place"))
+    files = sorted(r["row_file"] for r in rows.select("row_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, row_file string")
+    number = F.shiftleft("file_number", FILE_ROW_BITS) + F.col("row_place")
+    return rows.join(F.broadcast(numbers), "row_file").select(*docs.columns, number.alias("row_number"))
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``row_number`` in place of ``doc_id``."""
+    return rows.withColumn("doc_id", F.col("row_number"))
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """Exactly one row of each group: that with the largest or smallest ``doc_id``.
+
+    ``groups`` has the ``group`` of each ``row_number``. A row without an id
+    stays only if its whole group has none.
+    """
+    place = F.struct(F.col("doc_id").isNotNull() if largest else F.col("doc_id").isNull(), "doc_id", "row_number")
+    ids = groups.join(rows.select("row_number", "doc_id"), "row_number")
+    chosen = ids.groupBy("group").agg((F.max if largest else F.min)(place).alias("kept")).select("kept.row_number")
+    return rows.join(stored(chosen), "row_number", "left_semi").drop("row_number")

@@ -11,26 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm import exact, language, mixing, packing, simhash
-from churnscope.llm.batches import stored, without_documents
+from churnscope.llm.batches import by_row, one_of_each, stored, with_row_number
 from churnscope.llm.queries import read
 from churnscope.session import fresh_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the corpus labels."""
-    found = language.identify(docs, language.fit(docs, F.lit(True)))
-    return without_documents(docs, stored(found.where("rejected")))
+    rows = with_row_number(docs)
+    found = language.identify(by_row(rows), language.fit(docs, F.lit(True)))
+    rejected = stored(found.where("rejected").select(F.col("doc_id").alias("row_number")))
+    return rows.join(rejected, "row_number", "left_anti").drop("row_number")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each identical text."""
-    return without_documents(docs, stored(exact.exact_duplicates(docs).where("NOT kept")))
+    rows = with_row_number(docs)
+    groups = exact.exact_duplicates(by_row(rows)).selectExpr("doc_id AS row_number", "keep_id AS group")
+    return one_of_each(rows, groups, largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with nearly equal SimHash fingerprints."""
-    groups = simhash.simhash_groups(docs)
-    return without_documents(docs, stored(groups.where("doc_id <> component_id")))
+    rows = with_row_number(docs)
+    groups = simhash.simhash_groups(by_row(rows)).selectExpr("doc_id AS row_number", "component_id AS group")
+    return one_of_each(rows, groups, largest=False)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
