@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import exact, language, lengths, lines, mixing, packing, pivots, quality, scoring, simhash
+from churnscope.llm import exact, language, leaks, lengths, lines, mixing, packing, pivots, quality, scoring, simhash
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -77,3 +77,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document under a model of nine of ten folds."""
     return scoring.score_texts(read(spark, data_dir, "documents"), fold(10) == 0)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    found = leaks.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    n_items = F.size("items").cast("long")
+    return found.select(
+        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
