@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import exact, language, leaks, lengths, lines, mixing, packing, pivots, quality, scoring, simhash
+from churnscope.llm import exact, language, leaks, lengths, lines, mixing, packing, phrases, pivots, quality, scoring, simhash
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -87,3 +87,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", n_items.alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together most."""
+    found = phrases.collocations(read(spark, data_dir, "documents"))
+    found = phrases.leading(found, "lang", [F.desc("score"), F.desc("n"), F.asc("phrase")])
+    return found.select(
+        "lang",
+        F.col("rank").cast("long").alias("rank"),
+        "phrase",
+        F.col("n").alias("a"),
+        F.col("left_n").alias("l"),
+        F.col("right_n").alias("r"),
+        F.col("total").alias("n"),
+        "score",
+    )
