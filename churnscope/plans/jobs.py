@@ -27,6 +27,7 @@ from churnscope.operators import (
     customers,
     dashboard,
     fact,
+    forecast,
     models,
     orders,
     profile,
@@ -489,6 +490,16 @@ def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.churn_propensity_scores(models.with_review_dates(order_fact_of(spark, data_dir), reviews))
 
 
+def clv_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each person will probably spend in the coming months."""
+    return forecast.forecast_spending(order_history_of(spark, data_dir))
+
+
+def clv_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of the last months, made from what was known before, against past spending."""
+    return forecast.forecast_backtest(order_history_of(spark, data_dir))
+
+
 # ---------------------------------------------------------------- repurchases and service
 
 

@@ -85,6 +85,15 @@ def test_propensity_model_beats_chance_on_held_out_persons(built):
     assert all(0.0 <= p <= 1.0 for p in probs)
 
 
+def test_propensity_expression_equals_the_models_own_probability(built):
+    known = models.with_review_dates(built["fact"], built["reviews"])
+    training = models.propensity_training_set(known)
+    model = models.fit_propensity_model(training)
+    scored = model.transform(training).select("probability", models.propensity(model.stages[-1]).alias("p"))
+    for row in scored.limit(200).collect():
+        assert row["p"] == pytest.approx(row["probability"][1], abs=1e-9)
+
+
 def test_propensity_features_ignore_what_came_after_the_cutoff(spark):
     cutoff = dt.datetime(2018, 1, 1)
     schema = (
