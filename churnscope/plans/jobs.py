@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import (
     campaigns,
     churn,
+    cities,
     clv,
     cohorts,
     customers,
@@ -30,6 +31,7 @@ from churnscope.operators import (
     forecast,
     models,
     orders,
+    periods,
     profile,
     repurchase,
     rfm,
@@ -402,6 +404,12 @@ def approx_clv_median_by_segment(spark: SparkSession, data_dir: str) -> DataFram
     return clv.approx_clv_median_by_segment(clv_of(spark, data_dir))
 
 
+def period_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who bought in every period of whole months, answered from stored daily summaries."""
+    summaries = periods.daily_summaries(order_fact_of(spark, data_dir))
+    return periods.month_pairs(written(spark, summaries, "daily_persons"))
+
+
 # ---------------------------------------------------------------- campaigns
 
 
@@ -545,6 +553,11 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.seller_scorecard(facts, customers.customer_churn_table(facts), t["order_lines"], t["sellers"])
 
 
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ["buyers", "sellers"])
+    return cities.city_spellings(t["buyers"], t["sellers"])
+
+
 # ---------------------------------------------------------------- several results at once
 
 
