@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -240,6 +241,38 @@ def dashboard_refresh(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+CUBE_FILTERS = ("order_year", "customer_state", "payment_type", "is_late")
+
+
+def dashboard_cube(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Headline figures for every mix of the filters and every value they take together.
+
+    ``filters`` names the filters in use, joined by commas; the others are
+    NULL. An unknown value is a choice like any other. Figures are those of
+    ``dashboard_refresh`` over the matching orders.
+
+    Orders are first summed up per person and mix, then persons per mix, so
+    that distinct persons need no list of them.
+    """
+    value = money("order_value")
+    sums = [F.count(F.lit(1)).alias("_n"), F.count(value).alias("_valued"), F.sum(value).alias("_value")]
+    base = fact.groupBy(PERSON, *CUBE_FILTERS).agg(*sums)
+    churned = customers.select(F.col(PERSON).alias("_p"), "churned")
+    base = base.join(churned, F.col(PERSON).eqNullSafe(F.col("_p")), "left").drop("_p")
+    mixes = [[PERSON, *mix] for size in range(len(CUBE_FILTERS) + 1) for mix in combinations(CUBE_FILTERS, size)]
+    used = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_FILTERS])
+    totals = [F.sum(c).alias(c) for c in ("_n", "_valued", "_value")]
+    people = base.groupingSets(mixes, PERSON, *CUBE_FILTERS).agg(used.alias("filters"), F.max("churned").alias("churned"), *totals)
+    n = F.count(F.lit(1))
+    return people.groupBy("filters", *CUBE_FILTERS).agg(
+        F.sum("_n").alias("orders"),
+        n.alias("customers"),
+        round_half_even(F.coalesce(F.sum("_value"), F.lit(0)), 0).alias("revenue"),
+        # Divided as decimals: many mixes have few orders, whose mean often ends in half a cent.
+        F.bround(F.try_divide(F.sum("_value"), F.sum("_valued")), 2).cast("double").alias("avg_order_value"),
+        pct(F.count_if(F.col("churned") == 1), n, 1).alias("churn_rate_pct"),
+    )
+
 
 def year_panels(fact: DataFrame, customers: DataFrame, year: int | None = None) -> DataFrame:
     """Every chart that follows the year choice, for one choice (``None``: all years).
@@ -454,3 +487,26 @@ FROM active_customers
 """,
     active_customers=ACTIVE_CUSTOMERS_SQL,
 )
+
+DASHBOARD_CUBE_SQL = with_views(
+    """
+WITH labelled AS (
+    SELECT f.*, c.churned, coalesce('=' || f.customer_unique_id, '') AS person
+    FROM order_fact f JOIN customer_churn_table c ON c.customer_unique_id IS NOT DISTINCT FROM f.customer_unique_id
+)
+SELECT concat_ws(',', CASE WHEN grouping(order_year) = 0 THEN 'order_year' END,
+                 CASE WHEN grouping(customer_state) = 0 THEN 'customer_state' END,
+                 CASE WHEN grouping(payment_type) = 0 THEN 'payment_type' END,
+                 CASE WHEN grouping(is_late) = 0 THEN 'is_late' END) AS filters,
+       order_year, customer_state, payment_type, is_late,
+       count(*) AS orders, count(DISTINCT person) AS customers,
+       round_even(CAST(coalesce(sum(CAST(order_value AS DECIMAL(28,2))), 0) AS DOUBLE), 0) AS revenue,
+       CAST(round_even(CAST(avg(order_value) AS DECIMAL(28,9)), 2) AS DOUBLE) AS avg_order_value,
+       round_even(count(DISTINCT CASE WHEN churned = 1 THEN person END) * 100.0 / count(DISTINCT person), 1) AS churn_rate_pct
+FROM labelled
+GROUP BY CUBE (order_year, customer_state, payment_type, is_late)
+HAVING count(*) > 0
+""",
+    order_fact=ORDER_FACT_SQL,
+    customer_churn_table=CUSTOMER_CHURN_TABLE_SQL,
+)

@@ -14,6 +14,7 @@ on tables from anywhere else.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ from churnscope.operators import (
     dashboard,
     fact,
     forecast,
+    lateness,
     models,
     orders,
     periods,
@@ -36,6 +38,7 @@ from churnscope.operators import (
     repurchase,
     rfm,
     service,
+    trends,
 )
 from churnscope.plans.report import store
 from churnscope.session import checkpoint_dir, fresh_work_dir
@@ -71,9 +74,9 @@ def order_fact_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.order_fact_from(read_fact_inputs(spark, data_dir))
 
 
-def order_history_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What customer and cohort results read of the order fact, computed once."""
-    return computed_once(order_fact_of(spark, data_dir).select(*HISTORY_COLUMNS))
+def order_history_of(spark: SparkSession, data_dir: str, more: Iterable[str] = ()) -> DataFrame:
+    """What customer and cohort results read of the order fact, and ``more`` columns, computed once."""
+    return computed_once(order_fact_of(spark, data_dir).select(*dict.fromkeys((*HISTORY_COLUMNS, *more))))
 
 
 def customers_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,6 +489,28 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(spark, kpis, "dashboard_refresh")
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures for every mix of filters, written for the dashboard to read."""
+    f = order_history_of(spark, data_dir, dashboard.CUBE_FILTERS)
+    return written(spark, dashboard.dashboard_cube(f, customers.customer_churn_table(f)), "dashboard_cube")
+
+
+# ---------------------------------------------------------------- trends and effects
+
+
+def unusual_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.unusual_order_days(order_history_of(spark, data_dir, ["customer_state"]))
+
+
+def order_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.order_forecast_by_state(order_history_of(spark, data_dir, ["customer_state"]))
+
+
+def late_delivery_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = order_history_of(spark, data_dir, ["order_id", "customer_state"])
+    return lateness.late_delivery_effect(f, customers.customer_churn_table(f))
+
+
 # ---------------------------------------------------------------- models
 
 
