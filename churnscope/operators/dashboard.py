@@ -268,9 +268,9 @@ def dashboard_cube(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum("_n").alias("orders"),
         n.alias("customers"),
         round_half_even(F.coalesce(F.sum("_value"), F.lit(0)), 0).alias("revenue"),
-        # Divided as decimals: many mixes have few orders, whose mean often ends in half a cent.
+        # Many mixes have few orders, whose figures often end in a half: divide exact sums.
         F.bround(F.try_divide(F.sum("_value"), F.sum("_valued")), 2).cast("double").alias("avg_order_value"),
-        pct(F.count_if(F.col("churned") == 1), n, 1).alias("churn_rate_pct"),
+        round_half_even(safe_div(F.count_if(F.col("churned") == 1) * 100, n), 1).alias("churn_rate_pct"),
     )
 
 
