@@ -26,6 +26,7 @@ from churnscope.operators import (
     cities,
     clv,
     cohorts,
+    confidence,
     customers,
     dashboard,
     fact,
@@ -399,6 +400,11 @@ def clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv.clv_summary(c, clv.clv_segment_means(c))
 
 
+def clv_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the lifetime value per segment and the uplift are."""
+    return confidence.clv_confidence(computed_once(clv_of(spark, data_dir).select("segment", "clv")))
+
+
 def clv_fixed_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv.clv_fixed_span(segments_of(spark, data_dir))
 

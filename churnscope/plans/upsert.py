@@ -48,6 +48,19 @@ def _numbered_folders(spark: SparkSession, parent: str) -> list[int]:
     return sorted(seqs)
 
 
+def _claimed_number(spark: SparkSession, parent: str) -> int:
+    """The next sequence number, claimed by a file that only one merge can create."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    done = _numbered_folders(spark, parent)
+    seq = (done[-1] + 1) if done else 1
+    while not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(path, f"_claimed-{seq}")):
+        seq += 1
+    return seq
+
+
 def batch_changes(
     batch_orders: DataFrame,
     buyers: DataFrame,
@@ -92,14 +105,13 @@ def merge_batch(
     reviews: DataFrame,
 ) -> int:
     """Merge one batch of ``shop_orders`` rows into the store; returns its sequence number."""
-    done = _numbered_folders(spark, _changes_dir(store_dir))
-    seq = (done[-1] + 1) if done else 1
+    seq = _claimed_number(spark, _changes_dir(store_dir))
     changes = batch_changes(batch_orders, buyers, lines, payments, reviews)
-    changes.write.mode("overwrite").parquet(f"{_changes_dir(store_dir)}/{SEQ}={seq}")
+    changes.write.parquet(f"{_changes_dir(store_dir)}/{SEQ}={seq}")
     return seq
 
 
-def _log(spark: SparkSession, store_dir: str) -> DataFrame:
+def change_log(spark: SparkSession, store_dir: str) -> DataFrame:
     """The latest snapshot (as one change set) and the changes merged after it."""
     changes = _numbered_folders(spark, _changes_dir(store_dir))
     snaps = _numbered_folders(spark, _snapshots_dir(store_dir))
@@ -123,15 +135,16 @@ def _log(spark: SparkSession, store_dir: str) -> DataFrame:
     return log
 
 
+def latest_changes(log: DataFrame, key: str) -> DataFrame:
+    """The latest change of each ``key`` in a change log, removals dropped."""
+    columns = [c for c in log.columns if c not in (key, SEQ)]
+    latest = log.groupBy(key).agg(F.max_by(F.struct(*columns), F.col(SEQ)).alias("_latest"))
+    return latest.where(~F.col(f"_latest.{REMOVED}")).select(key, *[F.col(f"_latest.{c}").alias(c) for c in columns if c != REMOVED])
+
+
 def current_fact(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored fact as of the last merge: the latest change per order, removals dropped."""
-    cols = [c for c in ORDER_FACT_COLUMNS if c != "order_id"] + [REMOVED]
-    latest = _log(spark, store_dir).groupBy("order_id").agg(
-        F.max_by(F.struct(*cols), F.col(SEQ)).alias("_latest")
-    )
-    return latest.where(~F.col(f"_latest.{REMOVED}")).select(
-        "order_id", *[F.col(f"_latest.{c}").alias(c) for c in ORDER_FACT_COLUMNS if c != "order_id"]
-    )
+    return latest_changes(change_log(spark, store_dir), "order_id").select(*ORDER_FACT_COLUMNS)
 
 
 def compact(spark: SparkSession, store_dir: str) -> int:
