@@ -13,13 +13,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from churnscope.session import fresh_work_dir
 from churnscope.sources.schemas import KEY_COLUMNS, RAW_SCHEMAS, RAW_TABLES
 from churnscope.sources.tables import read_table
+from churnscope.sources.versions import new_version
 
 
 def quarantine_reason(name: str) -> F.Column:
@@ -37,12 +37,15 @@ def quarantine_reason(name: str) -> F.Column:
     return reason
 
 
-def ingest_table(df: DataFrame, name: str, out_dir: str) -> None:
-    """Write one conformed table's rows split into loaded and quarantined."""
-    tagged = df.select(F.lit(name).alias("table_name"), quarantine_reason(name).alias("quarantine_reason"), *df.columns)
-    loaded = tagged.where("quarantine_reason IS NULL").select(*df.columns)
+def ingest_table(df: DataFrame, name: str, out_dir: str) -> int:
+    """Write one conformed table's rows split into loaded and quarantined; returns the rows read."""
+    seen = Observation()
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    loaded = counted.where(quarantine_reason(name).isNull())
     loaded.write.mode("overwrite").parquet(table_dir(out_dir, name))
+    tagged = df.select(F.lit(name).alias("table_name"), quarantine_reason(name).alias("quarantine_reason"), *df.columns)
     tagged.where("quarantine_reason IS NOT NULL").write.mode("overwrite").parquet(quarantine_dir(out_dir, name))
+    return seen.get.get("rows", 0)
 
 
 def table_dir(out_dir: str, name: str) -> str:
@@ -113,14 +116,18 @@ def ingest_raw_tables(
             pool.submit(ingest_table, read_table(spark, data_dir, name, fmt), name, out_dir)
             for name in names
         ]
-        for f in futures:
-            f.result()
-    return ingest_counts(spark, out_dir, names)
+        read = {name: f.result() for name, f in zip(names, futures, strict=True)}
+    counts = ingest_counts(spark, out_dir, names)
+    for row in counts.collect():
+        if row["rows_read"] != read[row["table_name"]]:
+            raise RuntimeError(f"{row['table_name']}: read {read[row['table_name']]} rows, stored {row['rows_read']}")
+    return counts
 
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest into a new folder under the session's shared storage."""
-    return ingest_raw_tables(spark, data_dir, fresh_work_dir(spark, "raw_ingest"))
+    """Ingest as the new current version under the session's shared storage."""
+    with new_version(spark, "raw_ingest") as folder:
+        return ingest_raw_tables(spark, data_dir, folder)
 
 
 # Reference SQL (DuckDB, raw tables as views) stating what the load check returns.

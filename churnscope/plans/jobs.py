@@ -2,10 +2,10 @@
 one result DataFrame with default parameters.
 
 Jobs whose result is a table others read (the order fact, customer,
-segment, CLV and cohort tables and the dashboard KPIs) also write it to a new
-folder under ``<spark.checkpoint.dir>/churnscope-work`` and return it as
-stored. No run touches another's folder, so earlier results stay readable and
-runs can overlap. The ``*_of`` builders give the same results without writing.
+segment, CLV and cohort tables and the dashboard KPIs) also write it under the
+shared storage and return it as stored. A complete run becomes the result's
+current version (``churnscope.sources.versions``); no run touches another's
+files. The ``*_of`` builders give the same results without writing.
 
 These are what a scheduler or notebook calls; the operators they compose
 live in ``churnscope.operators`` and take DataFrames, so they can also run
@@ -42,8 +42,9 @@ from churnscope.operators import (
     trends,
 )
 from churnscope.plans.report import store
-from churnscope.session import checkpoint_dir, fresh_work_dir
+from churnscope.session import checkpoint_dir
 from churnscope.sources.tables import read_fact_inputs, read_table, read_tables
+from churnscope.sources.versions import new_version
 
 HISTORY_COLUMNS = (
     "customer_unique_id",
@@ -58,8 +59,9 @@ HISTORY_COLUMNS = (
 
 
 def written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write a job's table to a new folder under the shared storage and return it as stored."""
-    return store(df, fresh_work_dir(spark, name), name, partition_by)
+    """Write a job's table as its new current version and return it as stored."""
+    with new_version(spark, name) as folder:
+        return store(df, folder, name, partition_by)
 
 
 # ---------------------------------------------------------------- shared steps
@@ -602,7 +604,6 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_details_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the data checks and second-order results, each as its own table, and
     list their figures as ``result``, ``item``, ``value``."""
-    folder = fresh_work_dir(spark, "report_details")
     gaps = computed_once(customers.days_to_second_order(order_history_of(spark, data_dir)))
 
     def figures(name: str, df: DataFrame, item: Column, value: str) -> DataFrame:
@@ -611,15 +612,16 @@ def report_details_run(spark: SparkSession, data_dir: str) -> DataFrame:
     def place(column: str) -> Column:
         return F.concat_ws(".", "table_name", column)
 
-    stats = store(customers.second_order_stats(gaps), folder, "second_order_stats")
-    parts = [figures("second_order_stats", stats, F.lit(c), c) for c in ("customers", "mean_days", "median_days")]
-    for name, df, item, value in (
-        ("table_row_counts", table_row_counts(spark, data_dir), F.col("table_name"), "n_rows"),
-        ("missing_value_profile", missing_value_profile(spark, data_dir), place("column_name"), "missing_count"),
-        ("order_time_range", order_time_range(spark, data_dir), F.lit("total_days"), "total_days"),
-        ("order_status_distribution", order_status_distribution(spark, data_dir), F.col("order_status"), "n"),
-        ("key_cardinality", key_cardinality(spark, data_dir), place("key_column"), "distinct_values"),
-        ("second_order_histogram", customers.second_order_histogram(gaps), F.col("bin").cast("string"), "n"),
-    ):
-        parts.append(figures(name, store(df, folder, name), item, value))
+    with new_version(spark, "report_details") as folder:
+        stats = store(customers.second_order_stats(gaps), folder, "second_order_stats")
+        parts = [figures("second_order_stats", stats, F.lit(c), c) for c in ("customers", "mean_days", "median_days")]
+        for name, df, item, value in (
+            ("table_row_counts", table_row_counts(spark, data_dir), F.col("table_name"), "n_rows"),
+            ("missing_value_profile", missing_value_profile(spark, data_dir), place("column_name"), "missing_count"),
+            ("order_time_range", order_time_range(spark, data_dir), F.lit("total_days"), "total_days"),
+            ("order_status_distribution", order_status_distribution(spark, data_dir), F.col("order_status"), "n"),
+            ("key_cardinality", key_cardinality(spark, data_dir), place("key_column"), "distinct_values"),
+            ("second_order_histogram", customers.second_order_histogram(gaps), F.col("bin").cast("string"), "n"),
+        ):
+            parts.append(figures(name, store(df, folder, name), item, value))
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -27,8 +27,8 @@ from churnscope.operators import (
     profile,
     rfm,
 )
-from churnscope.session import fresh_work_dir
 from churnscope.sources.tables import read_fact_inputs, read_tables
+from churnscope.sources.versions import new_version
 
 # Summary results the report writes, each from the stored stage it needs.
 SUMMARIES: dict[str, tuple[str, Callable[..., DataFrame]]] = {
@@ -182,8 +182,9 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str, parallel: int =
 
 
 def churn_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report written to a new folder under the session's shared storage."""
-    return run_report(spark, data_dir, fresh_work_dir(spark, "churn_report_run"))
+    """The report as its new current version under the session's shared storage."""
+    with new_version(spark, "churn_report_run") as folder:
+        return run_report(spark, data_dir, folder)
 
 
 PUBLISHED = (
@@ -228,8 +229,9 @@ def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish to a new folder under the session's shared storage."""
-    return publish(spark, data_dir, fresh_work_dir(spark, "publish_tables"))
+    """Publish as the new current version under the session's shared storage."""
+    with new_version(spark, "publish_tables") as folder:
+        return publish(spark, data_dir, folder)
 
 
 def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
