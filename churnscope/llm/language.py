@@ -10,12 +10,12 @@ the training met, so that unknown languages and scripts are rejected too.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ LEAST_SCORE = 0.5
 FAMILIAR_MARGIN = 0.6
 UNDETERMINED = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # ASCII that is not a letter becomes a space, so that markup says nothing.
 PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 

@@ -62,7 +62,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = S
     from a hash of ``seed`` and ``doc_id``, so it repeats. Returns the columns
     of ``docs``, in random order. A NULL source is a source of its own; one
     that ``weights`` lacks, or gives NULL or nothing, is left out. Rows that
-    repeat a ``doc_id`` get the same count each.
+    repeat a ``doc_id`` get the same count each, and so do rows without one
+    that repeat a text.
     """
     sizes = stored(natural_sizes(docs))
     weights = tempered_weights(sizes) if weights is None else weights
@@ -75,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = S
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
 
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.xxhash64("text").cast("string")))
     rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"), key.alias("key"))
     rows = rows.join(rates, F.col("of").eqNullSafe(F.col("source")))
     # 53 bits of the hash make a uniform number below 1.

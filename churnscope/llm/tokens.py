@@ -3,13 +3,15 @@
 The vocabulary folder holds one vocabulary in two formats: for the
 ``tokenizers`` library and, as byte ranks, for ``tiktoken``. Both give the
 same ids; the second is several times faster, so it encodes all texts but
-those that spell a special token, which only the first one recognises.
+those that spell a special token, which only the first one recognises, and
+those with a longer run of white space than it can take back its steps over.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -19,6 +21,8 @@ from tokenizers import Tokenizer
 VOCABULARY = "byte_bpe_50k"
 # How this vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONGEST_BLANK = 500_000
+BLANK = re.compile(r"\s+")
 
 
 class Encoder:
@@ -32,7 +36,8 @@ class Encoder:
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` without added special tokens; none for NULL."""
         text = text or ""
-        if any(token in text for token in self.special):
+        blank = len(text) >= LONGEST_BLANK and any(run.end() - run.start() >= LONGEST_BLANK for run in BLANK.finditer(text))
+        if blank or any(token in text for token in self.special):
             return np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(self.fast.encode_ordinary(text), np.uint32)
 

@@ -28,14 +28,14 @@ def test_ngrams_are_the_same_across_blocks(monkeypatch):
 
 def test_languages_of_unseen_texts(spark):
     rows = [(i, invented(lang, i), lang) for i, lang in enumerate(list(SYLLABLES) * 120)]
-    odd = [(900, None, "en"), (901, "", None), (902, "12 + 3 = 15!", "fr"), (903, "Привет мир, как твои дела сегодня", None), (904, "a", None)]
+    odd = [(900, None, "en"), (901, "", None), (902, "12 + 3 = 15!", "fr"), (903, "Привет мир, как твои дела сегодня", None), (904, "a", None), (905, "½ ² ٣", "en")]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string").withColumn("score", F.lit("clash"))
     model = language.fit(docs, F.col("doc_id") % 4 != 0)
     found = {r["doc_id"]: r for r in language.identify(docs, model).collect()}
     held = [(i, lang) for i, _, lang in rows if i % 4 == 0]
     assert np.mean([found[i]["lang_pred"] == lang for i, lang in held]) > 0.98
     assert not any(found[i]["rejected"] for i, _, _ in rows)
-    for i in (900, 901, 902):
+    for i in (900, 901, 902, 905):
         assert (found[i]["lang_pred"], found[i]["score"], found[i]["rejected"]) == ("und", 0.0, True)
     assert found[903]["rejected"] and found[903]["lang_pred"] in SYLLABLES
     assert all(0 <= r["score"] <= 1 for r in found.values())

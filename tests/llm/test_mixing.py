@@ -54,6 +54,14 @@ def test_odd_rows(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i:04}", "big" if i < 3600 else "small") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("big", 1.0), ("small", 1.0)], "source string, weight double")
+    found = Counter(r["source"] for r in mixing.mix_sources(docs, weights).collect())
+    assert abs(found["big"] - 2000) < 250 and abs(found["small"] - 2000) < 450
+
+
 def test_plan_has_no_python(documents):
     plan = mixing.mix_sources(documents(["a", "b"]))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan

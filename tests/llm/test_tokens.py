@@ -25,7 +25,7 @@ def plain():
 
 def test_ids_equal_the_full_tokenizer(plain):
     own = encoder(os.environ["TOKENIZER_DIR"])
-    for text in [*ODD, prose(1, 3000)]:
+    for text in [*ODD, prose(1, 3000), "before" + " " * 2_000_000 + "\n\tafter"]:
         assert own.ids(text).tolist() == plain(text)
         assert own.text(own.ids(text)) == (text or "")
 
