@@ -155,7 +155,7 @@ def post_purchase_mails(fact: DataFrame, mails: tuple[tuple[int, str], ...] = PO
 
 # Reference SQL (DuckDB, raw tables as views) stating what the queries return.
 
-_PURCHASES_SQL = """
+PURCHASES_SQL = """
 SELECT DISTINCT t.category, b.customer_unique_id AS person, o.order_purchase_timestamp AS ts
 FROM shop_orders o
 JOIN buyers b ON b.customer_id = o.customer_id AND b.customer_unique_id IS NOT NULL
@@ -176,11 +176,10 @@ FROM (SELECT category, person,
 GROUP BY category
 """,
     category_translation=CATEGORY_TRANSLATION_SQL,
-    purchases=_PURCHASES_SQL,
+    purchases=PURCHASES_SQL,
 )
 
-NEXT_ORDER_CATEGORIES_SQL = with_views(
-    """
+NEXT_CATEGORIES_BODY = """
 WITH steps AS (
     SELECT person, ts, lead(ts) OVER (PARTITION BY person ORDER BY ts) AS next_ts
     FROM (SELECT DISTINCT person, ts FROM purchases)
@@ -195,9 +194,12 @@ FROM firsts f
 JOIN purchases n ON n.person = f.person AND n.ts = f.next_ts
 JOIN base b ON b.category IS NOT DISTINCT FROM f.category
 GROUP BY f.category, n.category
-""",
+"""
+
+NEXT_ORDER_CATEGORIES_SQL = with_views(
+    NEXT_CATEGORIES_BODY,
     category_translation=CATEGORY_TRANSLATION_SQL,
-    purchases=_PURCHASES_SQL,
+    purchases=PURCHASES_SQL,
 )
 
 REPURCHASE_SURVIVAL_SQL = with_views(

@@ -40,6 +40,7 @@ from churnscope.operators import (
     rfm,
     service,
     trends,
+    winback,
 )
 from churnscope.plans.report import store
 from churnscope.session import checkpoint_dir
@@ -459,7 +460,8 @@ def churn_kpis(spark: SparkSession, data_dir: str, year: int | None = dashboard.
 
 
 def year_order_breakdowns(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
-    return dashboard.year_order_breakdowns(order_fact_of(spark, data_dir), year=year)
+    columns = ("customer_state", "payment_type", "order_year")
+    return dashboard.year_order_breakdowns(order_history_of(spark, data_dir, columns), year=year)
 
 
 def year_customer_breakdowns(spark: SparkSession, data_dir: str, year: int | None = dashboard.DEFAULT_YEAR) -> DataFrame:
@@ -572,6 +574,12 @@ def post_purchase_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(spark, mails, "post_purchase_emails", "send_date")
 
 
+def win_back_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign's actions, stored by date so that one day can be read alone."""
+    actions = winback.win_back_campaign(order_history_of(spark, data_dir), category_purchases_of(spark, data_dir))
+    return written(spark, actions, "win_back_campaign", "action_date")
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.payment_reconciliation(order_fact_of(spark, data_dir), read_table(spark, data_dir, "order_payments"))
 
