@@ -8,6 +8,8 @@ import tempfile
 import numpy as np
 
 CODES = 256
+# Values whose bits are packed at a time; a multiple of 8, so blocks end at whole bytes.
+PACKED_VALUES = 1 << 16
 
 
 class EliasFano:
@@ -27,8 +29,12 @@ class EliasFano:
         length = len(values)
         largest = int(values[-1]) if length else 0
         low_bits = max(0, (largest // max(1, length)).bit_length() - 1)
-        bits = (values[:, None] >> np.arange(low_bits, dtype=np.uint64) & np.uint64(1)).astype(np.uint8)
-        low = cls._words(np.packbits(bits.ravel(), bitorder="little"))
+        packed = [np.zeros(0, np.uint8)]
+        for start in range(0, length, PACKED_VALUES):
+            block = values[start : start + PACKED_VALUES, None]
+            bits = (block >> np.arange(low_bits, dtype=np.uint64) & np.uint64(1)).astype(np.uint8)
+            packed.append(np.packbits(bits.ravel(), bitorder="little"))
+        low = cls._words(np.concatenate(packed))
         places = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(length)
         marks = np.zeros(int(places[-1]) + 1 if length else 0, np.uint8)
         marks[places] = 1
@@ -112,53 +118,54 @@ class Children:
 
 
 def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One-byte codes for ``values`` and the value of each code, the mean of its share."""
+    """One-byte codes for ``values``, by steps of equal width, and the mean value of each code."""
     distinct = np.unique(values)
     if len(distinct) <= CODES:
         return np.searchsorted(distinct, values).astype(np.uint8), distinct.astype(np.float64)
-    edges = np.unique(np.quantile(values, np.linspace(0, 1, CODES + 1)[1:-1]))
+    edges = np.linspace(distinct[0], distinct[-1], CODES + 1)[1:-1]
     codes = np.searchsorted(edges, values, side="right")
     count = np.maximum(1, np.bincount(codes, minlength=len(edges) + 1))
     return codes.astype(np.uint8), np.bincount(codes, values, minlength=len(edges) + 1) / count
 
 
 class Trie:
-    """Smoothed log10 probabilities of word pairs and triples over small word numbers.
+    """Smoothed log10 probabilities of words after a context and the word before it.
 
-    ``arrays`` holds everything by name. A triple's last word is stored by its
-    place among the words that follow the middle one, which is a smaller
-    number than the word's own.
+    Words and contexts are 64-bit hashes, numbered by their place in sorted
+    lists. Below each context stand the words that follow it and, apart from
+    them, those before it. A triple's last word is stored under its context and
+    the word before by its place among all that follow the context, which is a
+    smaller number than the word's own. ``arrays`` holds everything by name.
     """
 
-    ELIAS_FANO = ("pair_pointers", "pair_words", "triple_pointers", "triple_words")
+    ELIAS_FANO = ("after_pointers", "after_words", "before_pointers", "before_words", "triple_pointers", "triple_words")
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.arrays = arrays
         parts = [EliasFano(*arrays[f"{n}_size"].tolist(), *(arrays[f"{n}_{p}"] for p in ("low", "high", "ones"))) for n in self.ELIAS_FANO]
-        self.pairs, self.triples = Children(*parts[:2]), Children(*parts[2:])
+        self.after, self.before, self.triples = (Children(*parts[i : i + 2]) for i in (0, 2, 4))
 
     @classmethod
-    def of(cls, single: dict, pairs: dict, triples: dict) -> Trie:
-        """Build from sorted word columns (``a``, ``b``, ``c``), ``chance`` and ``rest`` in log10.
-
-        ``rest`` is what a context leaves for words it doesn't list. Each
-        triple's first two and last two words must be among the pairs.
+    def of(cls, names: dict, after: tuple, before: tuple, triples: tuple, values: dict) -> Trie:
+        """Build from sorted levels.
+
+        ``names`` has the sorted hashes ``context``, ``word`` and ``previous``;
+        ``after`` and ``before`` a context and a word number per row, and
+        ``triples`` a row of ``before`` and one of ``after``. ``values`` are in
+        log10: ``after`` and ``triple`` for the rows listed there, ``context``
+        and ``before`` for what these leave to words they don't list.
         """
-        words = len(single["chance"])
-        by_pair = Children.of(pairs["a"], pairs["b"], words)
-        parent = by_pair.find(triples["a"], triples["b"])
-        relative = by_pair.find(triples["b"], triples["c"]) - by_pair.first(triples["b"])
-        by_triple = Children.of(parent, relative, len(pairs["a"]))
-        arrays = {}
-        sequences = (by_pair.pointers, by_pair.numbers, by_triple.pointers, by_triple.numbers)
+        by_after = Children.of(*after, len(names["context"]))
+        by_before = Children.of(*before, len(names["context"]))
+        relative = triples[1] - by_after.first(after[0][triples[1]])
+        by_triple = Children.of(triples[0], relative, len(before[0]))
+        arrays = dict(names)
+        sequences = [sequence for level in (by_after, by_before, by_triple) for sequence in (level.pointers, level.numbers)]
         for name, part in zip(cls.ELIAS_FANO, sequences, strict=True):
             arrays[f"{name}_size"] = np.array([part.length, part.low_bits])
             arrays |= {f"{name}_low": part.low, f"{name}_high": part.high, f"{name}_ones": part.ones}
-        levels = {"single": single, "pair": pairs, "triple": triples}
-        for name, level in levels.items():
-            for kind in ("chance", "rest"):
-                if kind in level:
-                    arrays[f"{name}_{kind}_code"], arrays[f"{name}_{kind}"] = quantised(level[kind])
+        for name, level in values.items():
+            arrays[f"{name}_code"], arrays[f"{name}_value"] = quantised(level)
         return cls(arrays)
 
     def to_bytes(self) -> bytes:
@@ -189,19 +196,28 @@ class Trie:
         return cls(arrays)
 
     def _value(self, name: str, at: np.ndarray) -> np.ndarray:
-        return self.arrays[name][self.arrays[f"{name}_code"][at]]
-
-    def score(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-        """log10 probability of each word ``c`` after ``a``, ``b``; ``a`` is -1 at the start of a text."""
-        after_b = self.pairs.find(b, c)
-        known = after_b >= 0
-        result = self._value("single_rest", b) + self._value("single_chance", c)
-        result[known] = self._value("pair_chance", after_b[known])
-        context = self.pairs.find(a, b)
-        has = np.flatnonzero(context >= 0)
-        relative = np.where(known, after_b - self.pairs.first(b), -1)[has]
-        triple = self.triples.find(context[has], relative)
+        return self.arrays[f"{name}_value"][self.arrays[f"{name}_code"][at]]
+
+    def _number(self, name: str, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        known = self.arrays[name]
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        return np.where(known[at] == hashes, at, -1)
+
+    def score(self, context: np.ndarray, previous: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each word, and whether that of the word alone is still to be added."""
+        if not len(self.arrays["context"]):
+            return np.zeros(len(word)), np.ones(len(word), bool)
+        b = self._number("context", context)
+        after = self.after.find(b, self._number("word", word))
+        result, known, seen = np.zeros(len(word)), after >= 0, b >= 0
+        result[seen] = self._value("context", b[seen])
+        result[known] = self._value("after", after[known])
+        before = self.before.find(b, self._number("previous", previous))
+        has = np.flatnonzero(before >= 0)
+        result[has] += self._value("before", before[has])
+        has = has[known[has]]
+        triple = self.triples.find(before[has], after[has] - self.after.first(b[has]))
         listed = triple >= 0
-        result[has] += self._value("pair_rest", context[has])
-        result[has[listed]] = self._value("triple_chance", triple[listed])
-        return result
+        result[has[listed]] = self._value("triple", triple[listed])
+        return result, ~known
