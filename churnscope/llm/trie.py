@@ -8,8 +8,8 @@ import tempfile
 import numpy as np
 
 CODES = 256
-# Values whose bits are packed at a time; a multiple of 8, so blocks end at whole bytes.
-PACKED_VALUES = 1 << 16
+# Values packed or decoded at a time; a multiple of 8, so blocks end at whole bytes.
+BLOCK_VALUES = 1 << 16
 
 
 class EliasFano:
@@ -30,8 +30,8 @@ class EliasFano:
         largest = int(values[-1]) if length else 0
         low_bits = max(0, (largest // max(1, length)).bit_length() - 1)
         packed = [np.zeros(0, np.uint8)]
-        for start in range(0, length, PACKED_VALUES):
-            block = values[start : start + PACKED_VALUES, None]
+        for start in range(0, length, BLOCK_VALUES):
+            block = values[start : start + BLOCK_VALUES, None]
             bits = (block >> np.arange(low_bits, dtype=np.uint64) & np.uint64(1)).astype(np.uint8)
             packed.append(np.packbits(bits.ravel(), bitorder="little"))
         low = cls._words(np.concatenate(packed))
@@ -68,17 +68,26 @@ class EliasFano:
         low &= np.uint64((1 << self.low_bits) - 1)
         return (high << np.uint64(self.low_bits) | low).astype(np.int64)
 
-    def successor(self, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """Index of the first element in ``[start, end)`` that is at least ``value``, or ``end``."""
-        start, end = start.copy(), end.copy()
-        open_ = np.flatnonzero(start < end)
-        while len(open_):
-            middle = (start[open_] + end[open_]) // 2
-            less = self.take(middle) < value[open_]
-            start[open_[less]] = middle[less] + 1
-            end[open_[~less]] = middle[~less]
-            open_ = open_[start[open_] < end[open_]]
-        return start
+    def all(self) -> np.ndarray:
+        return self.take(np.arange(self.length))
+
+    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the first element that is at least each value, and whether it equals the value.
+
+        The values are answered in rising order, so all of them together read
+        the sequence once, one decoded block at a time.
+        """
+        order = np.argsort(values, kind="stable")
+        values = values[order]
+        places, equal, done = np.full(len(values), self.length), np.zeros(len(values), bool), 0
+        for start in range(0, self.length, BLOCK_VALUES):
+            block = self.take(np.arange(start, min(start + BLOCK_VALUES, self.length)))
+            end = np.searchsorted(values, block[-1], side="right")
+            at = np.searchsorted(block, values[done:end])
+            places[order[done:end]] = start + at
+            equal[order[done:end]] = block[at] == values[done:end]
+            done = end
+        return places, equal
 
 
 class Children:
@@ -104,17 +113,15 @@ class Children:
         at = np.flatnonzero((parents >= 0) & (numbers >= 0))
         if not len(at) or not self.numbers.length:
             return found
-        start, end = self.pointers.take(parents[at]), self.pointers.take(parents[at] + 1)
-        base = np.where(start > 0, self.numbers.take(np.maximum(start - 1, 0)) + 1, 0)
-        wanted = base + numbers[at]
-        place = self.numbers.successor(start, end, wanted)
-        inside = place < end
-        inside[inside] = self.numbers.take(place[inside]) == wanted[inside]
+        ends = self.pointers.all()
+        bases = np.where(ends > 0, self.numbers.take(np.maximum(ends - 1, 0)) + 1, 0)
+        place, equal = self.numbers.successor(bases[parents[at]] + numbers[at])
+        inside = equal & (place < ends[parents[at] + 1])
         found[at[inside]] = place[inside]
         return found
 
     def first(self, parents: np.ndarray) -> np.ndarray:
-        return self.pointers.take(parents)
+        return self.pointers.all()[parents]
 
 
 def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
