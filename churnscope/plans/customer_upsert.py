@@ -15,19 +15,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.batches import stored
+from churnscope.llm.filters import may_be_among
 from churnscope.operators.customers import CHURN_DAYS, CUSTOMER_COLUMNS, PERSON, churn_labels, customer_rollup
-from churnscope.plans.upsert import REMOVED, SEQ, change_log, current_fact, latest_changes, merge_batch
+from churnscope.plans.upsert import REMOVED, SEQ, change_log, latest_changes, merge_batch
 
+# What the totals of a person are made of.
+TOTALLED = (
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+    "order_value",
+    "review_score",
+    "is_late",
+)
 CUSTOMERS = "customers"
 ORDERS = "orders"
 
 
 def rebuilt_customers(spark: SparkSession, orders_dir: str, order_ids: DataFrame) -> DataFrame:
     """The present totals of everybody who has or had one of the orders; ``removed`` if nothing is left."""
-    concerned = change_log(spark, orders_dir).where(~F.col(REMOVED)).join(order_ids, "order_id", "left_semi")
-    people = concerned.select(F.col(PERSON).alias("_p")).distinct()
+    log = change_log(spark, orders_dir).select("order_id", SEQ, REMOVED, PERSON, *TOTALLED)
+    first, last = log.select(F.min(SEQ), F.max(SEQ)).first()
+    if first == last:
+        # Nobody was known before, so nobody can be left without orders.
+        return customer_rollup(latest_changes(log, "order_id")).withColumn(REMOVED, F.lit(False))
+    concerned = log.where(~F.col(REMOVED) & may_be_among(order_ids)("order_id")).join(order_ids, "order_id", "left_semi")
+    people = stored(concerned.select(F.col(PERSON).alias("_p")).distinct())
     same = F.col(PERSON).eqNullSafe(F.col("_p"))
-    totals = customer_rollup(current_fact(spark, orders_dir).join(people, same, "left_semi"))
+    # Later changes of any order stay, since they may replace one of these persons' orders.
+    orders = latest_changes(log.where((F.col(SEQ) > first) | may_be_among(people)(PERSON)), "order_id")
+    totals = customer_rollup(orders.join(people, same, "left_semi"))
     rows = people.join(totals, same, "left")
     return rows.select(F.col("_p").alias(PERSON), *totals.columns[1:], F.col("total_orders").isNull().alias(REMOVED))
 

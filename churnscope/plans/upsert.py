@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators.fact import DELIVERED, ORDER_FACT_COLUMNS, order_fact
+from churnscope.llm.filters import may_be_among
+from churnscope.operators.fact import DELIVERED, ORDER_FACT_COLUMNS, delivered_orders, order_fact
 
 SEQ = "change_seq"
 REMOVED = "removed"
@@ -71,17 +72,19 @@ def batch_changes(
 ) -> DataFrame:
     """The changes one batch makes: fact rows for its delivered orders and
     removal markers for its other orders. A fact row reflects all lines,
-    payments and reviews known at merge time; those of orders outside the
-    batch are left out before anything is aggregated."""
-    ids = batch_orders.select("order_id")
-    lines, payments, reviews = (t.join(ids, "order_id", "left_semi") for t in (lines, payments, reviews))
+    payments and reviews known at merge time; nearly all those of orders
+    outside the batch are left out before anything is shuffled."""
+    kept = delivered_orders(batch_orders, status)
+    ordered, bought = may_be_among(kept.select("order_id")), may_be_among(kept.select("customer_id"))
+    lines, payments, reviews = (t.where(ordered("order_id")) for t in (lines, payments, reviews))
+    buyers = buyers.where(bought("customer_id"))
     rows = order_fact(batch_orders, buyers, lines, payments, reviews, status).withColumn(
         REMOVED, F.lit(False)
     )
     gone = (
         batch_orders.where(~(F.col("order_status") == F.lit(status)) | F.col("order_status").isNull())
         .select("order_id")
-        .join(rows.select("order_id"), "order_id", "left_anti")
+        .join(kept.select("order_id"), "order_id", "left_anti")
     )
     markers = gone.select(
         "order_id",

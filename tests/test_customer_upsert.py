@@ -46,3 +46,19 @@ def test_customers_follow_every_change_of_their_orders(spark, tables, tmp_path):
     same_as_rebuilt(spark, store, tables, orders.where(third != 1))
     merge(orders.where(third == 1))
     same_as_rebuilt(spark, store, tables, orders)
+
+
+def test_orders_that_change_hands_leave_their_first_buyer(spark, tables, tmp_path):
+    store = str(tmp_path)
+    orders = tables["shop_orders"]
+    others = [tables[name] for name in OTHERS]
+    merge_orders(spark, store, orders, *others)
+    # Made up: each order of some now belongs to the buyer of another order.
+    buyers = orders.select("order_id", "customer_id").where(F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0).orderBy("order_id").collect()
+    moves = [(a["order_id"], b["customer_id"]) for a, b in zip(buyers, buyers[1:] + buyers[:1], strict=True)]
+    moved = spark.createDataFrame(moves, "order_id string, new_customer string")
+    changed = orders.join(moved, "order_id", "left").withColumn("customer_id", F.coalesce("new_customer", "customer_id")).select(*orders.columns)
+    merge_orders(spark, store, changed.join(moved, "order_id", "left_semi"), *others)
+    same_as_rebuilt(spark, store, tables, changed)
+    merge_orders(spark, store, changed.where(F.pmod(F.xxhash64("order_id"), F.lit(7)) == 0), *others)
+    same_as_rebuilt(spark, store, tables, changed)

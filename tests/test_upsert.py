@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.exprs import ntz_literal
 from churnscope.operators.fact import order_fact_from
-from churnscope.plans.upsert import compact, current_fact, merge_batch
+from churnscope.llm.filters import may_be_among
+from churnscope.plans.upsert import batch_changes, compact, current_fact, merge_batch
 from churnscope.sources.tables import read_fact_inputs
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_root
@@ -60,3 +61,16 @@ def test_merging_a_whole_table_equals_the_fact(spark, tmp_path):
     cols, got = rows_of_spark(current_fact(spark, store))
     _, want = rows_of_spark(order_fact_from(t).select(*cols))
     assert_same_rows(cols, got, want)
+
+
+def test_small_batches_leave_out_other_orders_before_a_shuffle(spark):
+    t = fixture_tables(spark)
+    keys = spark.range(3000).select(F.col("id").cast("string").alias("order_id"))
+    among = may_be_among(keys)
+    found = spark.range(60_000).select(F.col("id").cast("string").alias("k"), "id").where(among("k"))
+    assert found.where("id < 3000").count() == 3000
+    assert found.where("id >= 3000").count() < 2000
+    assert spark.range(1).select(F.lit(None).cast("string").alias("k")).where(among("k")).count() == 0
+    changes = batch_changes(t["shop_orders"].where("order_id = 'o2'"), t["buyers"], t["order_lines"], t["order_payments"], t["order_reviews"])
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") >= 4
