@@ -7,11 +7,21 @@ import datetime as dt
 import os
 
 import numpy as np
+import pandas as pd
 
 from churnscope.operators import fact
 from churnscope.sources.schemas import RAW_SCHEMAS
 from churnscope.sources.tables import read_fact_inputs
-from churnscope.streaming.churn import STREAM_CHURN_ALERTS_SQL, active_spells, churn_alert_stream, churn_alerts_state, start_churn_alerts
+from churnscope.streaming.churn import (
+    STREAM_CHURN_ALERTS_SQL,
+    active_spells,
+    churn_alert_stream,
+    churn_alerts_state,
+    merged_spells,
+    silences,
+    spells_of,
+    start_churn_alerts,
+)
 from churnscope.streaming.live_fact import live_fact_state, live_fact_stream, start_live_fact
 from churnscope.streaming.orders import read_stream
 from churnscope.streaming.sinks import drain
@@ -33,6 +43,25 @@ def test_spells_do_not_depend_on_the_order_of_purchases():
         assert [last for _, last in whole[:-1]] == [a for a, b in zip(ends, ends[1:], strict=False) if b - a > 20]
 
 
+def test_persons_of_a_group_keep_their_own_spells():
+    draw = np.random.default_rng(2)
+    people, times = draw.choice(np.array(["ann", "bob", "cy", None], object), 300), draw.integers(0, 4000, 300)
+    half = merged_spells(spells_of(people[:200], times[:200], times[:200], False), 50).assign(kept=True)
+    found = merged_spells(pd.concat([half, spells_of(people[200:], times[200:], times[200:], False)]), 50)
+    listed = silences(found, 4000, 50).set_index("customer_unique_id")
+    assert len(listed) == 4
+    for person in ("ann", "bob", "cy", None):
+        own = np.array([p == person for p in people])
+        spells = active_spells(times[own], [], 50)
+        rows = found[found["customer_unique_id"].isna() if person is None else found["customer_unique_id"] == person]
+        assert list(zip(rows["first"], rows["last"], strict=True)) == spells
+        before = active_spells(times[:200][own[:200]], [], 50)
+        assert rows["kept"].tolist() == [spell in before for spell in spells]
+        row = listed[listed.index.isna()].iloc[0] if person is None else listed.loc[person]
+        ended = [(a[1], b[0]) for a, b in zip(spells, spells[1:], strict=False)]
+        assert list(zip(row["last_orders"], row["returns"], strict=True)) == ended + [(spells[-1][1], None)] * (spells[-1][1] < 3950)
+
+
 def test_alerts_come_and_go_with_late_orders(spark, tmp_path):
     feed, state, progress = (str(tmp_path / name) for name in ("feed", "state", "progress"))
     buyers = spark.createDataFrame([(f"c{i}", "ann" if i < 10 else "bob") for i in range(20)], "customer_id string, customer_unique_id string")
