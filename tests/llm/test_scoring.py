@@ -37,48 +37,22 @@ def test_children_are_found_in_their_own_range():
     assert [(x, y) in known for x, y in zip(a.tolist(), b.tolist(), strict=True)] == (children.find(a, b) >= 0).tolist()
 
 
-def corpus_of(tokens, common=()):
-    """Frequencies as if ``tokens`` were all training words."""
-    found = scoring.Frequencies.__new__(scoring.Frequencies)
-    found.words = np.array(common, np.uint64)
-    found.counts = found.all_counts = np.array([1] * len(common), np.int64)
-    found.trained, found.seen, found.distinct, found.parts = len(tokens), len(tokens), len(set(tokens)), 1
-    return found
-
-
 def test_trie_equals_counts_in_dictionaries():
     draw = np.random.default_rng(5)
-    b, a, c = draw.integers(1, 9, 4000), draw.integers(0, 12, 4000), draw.integers(0, 30, 4000) ** 2 // 30
-    b, a, c = b.astype(np.uint64), a.astype(np.uint32), c.astype(np.uint64) | scoring.RARE
-    known = corpus_of(c.tolist())
-    trie = Trie.mapped(scoring.build_trie(b, a, c, known).to_bytes())
-    words, contexts, pairs = Counter(c.tolist()), Counter(b.tolist()), Counter(zip(b.tolist(), c.tolist(), strict=True))
-    befores, triples = Counter(zip(b.tolist(), a.tolist(), strict=True)), Counter(zip(b.tolist(), a.tolist(), c.tolist(), strict=True))
-
-    def best(counts, total, shorter):
-        def fit(w):
-            return sum(n * np.log((n - 1 + w * shorter(k)) / (total(k) - 1 + w)) for k, n in counts.items())
-
-        return max(scoring.WEIGHTS, key=fit)
-
-    def single(k):
-        return (words[k[-1]] - 0.75) / 4000
-
-    w2 = best(pairs, lambda k: contexts[k[0]], single)
-
-    def after(k):
-        return (pairs[k] + w2 * single(k)) / (contexts[k[0]] + w2)
-
-    w3 = best(triples, lambda k: befores[k[:2]], lambda k: after((k[0], k[2])))
-    x, y, z = np.array([10, *b[:300]], np.uint64), np.array([0, *draw.integers(0, 14, 300)], np.uint32), np.append(c[:299], [7, 8]).astype(np.uint64)
-    got, still_open = trie.score(x, y, z)
-    for key, value, left in zip(zip(x.tolist(), y.tolist(), z.tolist(), strict=True), got, still_open, strict=True):
-        pair = (key[0], key[2])
-        assert left == (pair not in pairs)
-        wanted = after(pair) if pair in pairs else w2 / (contexts[key[0]] + w2) if key[0] in contexts else 1.0
-        if key[:2] in befores:
-            wanted = (triples[key] + w3 * wanted) / (befores[key[:2]] + w3)
-        assert value == pytest.approx(log10(wanted), abs=0.03)  # one-byte codes round a little
+    lengths = draw.integers(1, 30, 300)
+    tokens = (draw.integers(0, 30, lengths.sum()) ** 2 // 30 + 7).astype(np.uint64)
+    keys = scoring.ngram_keys(tokens, lengths)
+    held = np.repeat(draw.random(300) < 0.3, lengths)
+    distinct, counts = scoring.block_counts(keys, held)
+    trie = Trie.mapped(Trie.of(distinct[counts > 0], counts[counts > 0]).to_bytes())
+    grams, start = [], 0
+    for length in lengths.tolist():
+        own = ["", "start", *tokens[start : start + length].tolist()]
+        grams += [tuple(tuple(own[i - n : i]) for n in (1, 2, 3)) for i in range(3, len(own) + 1)]
+        start += length
+    known = Counter(gram for token, out in zip(grams, held, strict=True) if not out for gram in token)
+    assert trie.counts(keys.ravel()).reshape(3, -1).T.tolist() == [[known[gram] for gram in token] for token in grams]
+    assert not trie.counts(distinct + np.uint64(1))[~np.isin(distinct + np.uint64(1), distinct)].any()
 
 
 @pytest.mark.parametrize("text", ["", " a", "Some  WORDS\tand\nmore é\x0c", "word " * 50_000 + "x" * 5000])
@@ -99,9 +73,26 @@ def ordered(seed: int, words: int) -> str:
     return " ".join(found)
 
 
+def grams(tokens: list, size: int) -> list[tuple]:
+    padded = ["<", "<", *tokens]
+    return [tuple(padded[i - size : i]) for i in range(3, len(padded) + 1)]
+
+
+def model_score(own: list, counts: list[Counter], starts: int) -> float:
+    """The score of one text by the counts of words, pairs and triples in ``starts`` training texts."""
+    words, pairs, triples = counts
+    total, distinct, result = sum(words.values()), len(words), 0.0
+    for a, b, c in grams(own, 3):
+        chance = (words[c,] - 0.75) / total if words[c,] else 0.75 * distinct / total
+        chance = (pairs[b, c] + 365 * chance) / ((starts if b == "<" else words[b,]) + 365)
+        chance = (triples[a, b, c] + 7 * chance) / ((starts if b == "<" else pairs[a, b]) + 7)
+        result += log10(chance)
+    return result
+
+
 def test_scores_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "TASK_TOKENS", 5000)
-    monkeypatch.setattr(scoring, "COMMON_SHARE", 5e-3)
+    monkeypatch.setattr(scoring, "TASK_BYTES", 30_000)
+    monkeypatch.setattr(scoring, "TEXT_BYTES", 10_000)
     texts = [ordered(i, 20 + i) for i in range(200)] + [None, "", "UNSEEN words Here", prose(3, 23)]
     docs = spark.createDataFrame([*enumerate(texts), (None, "a b")], "doc_id long, text string").repartition(3)
     rows = scoring.score_texts(docs, F.col("doc_id") % 5 == 0).collect()
@@ -109,6 +100,8 @@ def test_scores_match_brute_force(spark, monkeypatch):
     tokens = [[*(t or "").lower().split(), None] for t in texts]
     train = Counter(w for i, t in enumerate(tokens) if i % 5 for w in t)
     total, distinct = sum(train.values()), len(train)
+    trained = [t for i, t in enumerate(tokens) if i % 5]
+    counts = [Counter(g for t in trained for g in grams(t, n)) for n in (1, 2, 3)]
     for r in rows:
         if r["doc_id"] is None:
             assert r["held_out"] and r["n_tokens"] == 3
@@ -119,10 +112,23 @@ def test_scores_match_brute_force(spark, monkeypatch):
         base = sum(log10((train[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own)
         assert r["base_score"] == pytest.approx(base, abs=1e-6)
         assert r["score"] < 0
+        assert r["score"] == pytest.approx(model_score(own, counts, len(trained)), abs=1e-6)
     held = [r for r in rows if r["held_out"]]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_scores_do_not_depend_on_the_split(spark, monkeypatch):
+    texts = ["the " * 50 + ordered(i, 40) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = []
+    for size, partitions in ((1 << 22, 1), (4000, 5)):
+        monkeypatch.setattr(scoring, "TASK_BYTES", size)
+        monkeypatch.setattr(scoring, "TEXT_BYTES", size)
+        rows = scoring.score_texts(docs.repartition(partitions), F.col("doc_id") % 5 == 0)
+        found.append(sorted(map(tuple, rows.collect())))
+    assert found[0] == found[1]
+
+
 def test_more_training_texts_improve_held_out_scores(spark):
     texts = [ordered(i, 60) for i in range(900)]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
